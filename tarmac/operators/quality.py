@@ -96,10 +96,11 @@ def row_multiplicity(parsed: DataFrame, columns: Sequence[str], by: Sequence[str
     cls = line_class(parsed) if "line_no" in parsed.columns else (
         F.when(F.col(IS_VALID), F.lit(2)).otherwise(F.lit(1))
     )
-    tagged = parsed.select(
+    classed = parsed.select(*by, *columns, cls.alias("__class"))
+    tagged = classed.select(
         *by,
-        cls.alias("__class"),
-        *[F.when(cls == 2, F.col(c)).alias(c) for c in columns],
+        "__class",
+        *[F.when(F.col("__class") == 2, F.col(c)).alias(c) for c in columns],
     )
     return tagged.groupBy(*by, "__class", *columns).agg(F.count(F.lit(1)).alias("__n"))
 

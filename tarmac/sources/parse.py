@@ -79,7 +79,13 @@ def parse_lines(
     valid = checks[0]
     for c in checks[1:]:
         valid = valid & c
-    return typed.select(*keep, *layout.names, FIELD_COUNT, valid.alias(IS_VALID))
+    record = F.struct(*[F.col(n) for n in layout.names], F.col(FIELD_COUNT), valid.alias(IS_VALID))
+    # Expanding the record through a generator keeps later filters on
+    # is_valid or on parsed fields above the parse: Catalyst does not push a
+    # predicate below the generator that produces its columns, so the line is
+    # split and converted exactly once.
+    packed = typed.select(*keep, record.alias("__record"))
+    return packed.select(*keep, F.inline(F.array(F.col("__record"))))
 
 
 def parse_data_lines(lines: DataFrame, layout: Layout, keep: Sequence[str] = tuple(LINE_COLUMNS)) -> DataFrame:
