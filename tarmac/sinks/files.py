@@ -32,10 +32,17 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with comma-separated part files, each with a header.
 
-    NULL is written as an empty field; Spark's defaults otherwise apply
-    (spaces at both ends of strings are not kept).
+    NULL is written as an empty field and an empty string as ``""``. Spaces
+    and tabs around values are written as they are (Spark's CSV writer would
+    otherwise strip them, turning an all-space code into NULL on reading).
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
