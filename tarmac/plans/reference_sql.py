@@ -46,7 +46,10 @@ def reference_sql(name: str) -> str:
     """The complete statement for query ``name``."""
     ctes = ",\n".join(f"{s} AS (\n{_strip_comments(_text('shared', s + '.sql'))}\n)" for s in SHARED)
     body = _strip_comments(_text(name + ".sql"))
-    if body[:4].upper() == "WITH":
+    head = body[:14].upper()
+    if head.startswith("WITH RECURSIVE"):
+        return f"WITH RECURSIVE {ctes},\n{body[14:].lstrip()}"
+    if head.startswith("WITH"):
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
 

@@ -14,19 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint location.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint location, used for reliable checkpoints.
 
-    The location is ``spark.checkpoint.dir`` of the session (or the one set
-    on the SparkContext). Only when neither is set, as in a local session, a
-    new temporary folder becomes the checkpoint location first.
+    It is the SparkContext's checkpoint folder, or ``spark.checkpoint.dir``
+    of the session. Only when neither is set, as in a local session, a new
+    temporary folder becomes the checkpoint location.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
-        base = sc.getCheckpointDir()
-    return "/".join([base.rstrip("/"), *parts, uuid.uuid4().hex])
+    base = sc.getCheckpointDir()
+    if base:
+        return base
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tarmac-"))
+    return sc.getCheckpointDir()
+
+
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder under the shared checkpoint location."""
+    return "/".join([checkpoint_dir(spark).rstrip("/"), *parts, uuid.uuid4().hex])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
