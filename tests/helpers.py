@@ -14,6 +14,7 @@ PLAN_MODULES = [
     "tarmac.plans.estimates",
     "tarmac.plans.models",
     "tarmac.plans.steps",
+    "tarmac.streaming.incremental",
 ]
 
 
