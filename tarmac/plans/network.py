@@ -27,7 +27,7 @@ def airport_route_components(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def airport_pagerank(spark: SparkSession, source_dir: str, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
+def airport_pagerank(spark: SparkSession, source_dir: str, damping: float = 0.85, tol: float = 1e-8) -> DataFrame:
     """PageRank of airports over directed booked legs (dangling mass spread evenly)."""
     return pagerank(trimmed_legs(spark, source_dir), damping=damping, tol=tol).select(
         F.col("node").alias("port"), F.col("rank").alias("page_rank")

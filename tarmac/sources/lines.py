@@ -25,9 +25,20 @@ from tarmac.schemas import LINE_COLUMNS
 _LINE_SEPARATOR = "\u0001"
 
 
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored line table (columns src_file, line_no, line, landed_at)."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+def read_line_table(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Read a stored line table (columns src_file, line_no, line, landed_at).
+
+    Parsing is the CPU-heavy step of every job and runs where the lines are
+    read. When the table yields fewer scan partitions than the session's
+    parallelism (a few large files, each a single split), the raw lines are
+    first spread round-robin so that every core parses; a table read in
+    more partitions than that, as any large input is, is left as it is.
+    """
+    lines = spark.read.parquet(path).select(*LINE_COLUMNS)
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        lines = lines.repartition(target)
+    return lines
 
 
 def table_path(source_dir: str, table: str) -> str:
