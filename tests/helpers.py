@@ -25,6 +25,6 @@ def query_function(name: str):
         except ModuleNotFoundError:
             continue
         fn = getattr(module, name, None)
-        if callable(fn):
+        if callable(fn) and getattr(fn, "__module__", None) == module_name:
             return fn
     raise KeyError(name)
