@@ -164,20 +164,26 @@ def export_flagged_searches(spark: SparkSession, source_dir: str, output_dir: st
 
 def input_summary(spark: SparkSession, source_dir: str, year: int = 2013) -> DataFrame:
     """The year's distinct valid bookings, the clean searches and the booked
-    routes, counted in one row (zeros for empty inputs)."""
-    names = ["bookings_in_year", "clean_searches", "booked_routes"]
+    routes, counted in one row (zeros for empty inputs).
 
-    def one(df: DataFrame, slot: int) -> DataFrame:
-        n = F.count(F.lit(1))
-        return df.agg(*[(n if i == slot else F.lit(0).cast("long")).alias(c) for i, c in enumerate(names)])
-
-    parts = [
-        one(distinct_bookings(spark, source_dir).where(F.col("year") == F.lit(year)), 0),
-        one(clean_searches_of(spark, source_dir), 1),
-        one(raw_booked_routes(spark, source_dir), 2),
-    ]
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return stacked.agg(*[F.sum(c).cast("long").alias(c) for c in names])
+    Bookings are parsed and deduplicated once: the distinct rows are grouped
+    by route (each group counting its rows of the year), which yields both
+    the route count and the year's row count.
+    """
+    zero = F.lit(0).cast("long")
+    per_route = distinct_bookings(spark, source_dir).groupBy("dep_port", "arr_port").agg(
+        F.count(F.when(F.col("year") == F.lit(year), F.lit(1))).alias("__in_year")
+    )
+    booking_part = per_route.agg(
+        F.coalesce(F.sum("__in_year"), zero).cast("long").alias("bookings_in_year"),
+        zero.alias("clean_searches"),
+        F.count(F.lit(1)).alias("booked_routes"),
+    )
+    search_part = clean_searches_of(spark, source_dir).agg(
+        zero.alias("bookings_in_year"), F.count(F.lit(1)).alias("clean_searches"), zero.alias("booked_routes")
+    )
+    names = ["bookings_in_year", "clean_searches", "booked_routes"]
+    return booking_part.unionByName(search_part).agg(*[F.sum(c).cast("long").alias(c) for c in names])
 
 
 # --- ingestion and quarantine ---------------------------------------------------
