@@ -58,15 +58,18 @@ def parse_lines(
     when split at every ``^``) and ``is_valid``.
     """
     width = layout.width
-    pieces = lines.select(*keep, F.split(F.col(line_col), r"\^", -1).alias("__parts"))
-    fits = F.size("__parts") == width
-    raw = pieces.select(
+    pieces = lines.select(*keep, F.split(F.col(line_col), r"\^", -1).alias("__all"))
+    # Fields are taken only from lines with the right number of pieces; for
+    # other lines the array is NULL and so is every field.
+    counted = pieces.select(
         *keep,
-        F.size("__parts").cast("int").alias(FIELD_COUNT),
-        *[
-            F.when(fits, empty_to_null(F.get(F.col("__parts"), i))).alias(_raw(name))
-            for i, name in enumerate(layout.names)
-        ],
+        F.size("__all").cast("int").alias(FIELD_COUNT),
+        F.when(F.size("__all") == width, F.col("__all")).alias("__parts"),
+    )
+    raw = counted.select(
+        *keep,
+        FIELD_COUNT,
+        *[empty_to_null(F.get(F.col("__parts"), i)).alias(_raw(name)) for i, name in enumerate(layout.names)],
     )
     typed = raw.select(
         *keep,
