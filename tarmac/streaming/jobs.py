@@ -3,22 +3,23 @@
 Landed lines arrive as Parquet files with the line-table columns
 (src_file, line_no, line, landed_at); Spark's file source picks new files up
 in the order they appear and records its progress in the query's
-checkpoint. Each job writes through ``foreachBatch`` into folders named by
-the micro-batch id and overwrites that folder, so when a stopped query is
+checkpoint. Jobs write through ``foreachBatch`` into folders named by the
+micro-batch id and overwrite that folder, so when a stopped query is
 restarted and Spark replays an unfinished micro-batch, the replay replaces
 exactly what the first attempt wrote: nothing is lost and nothing is
 repeated.
 
-Jobs that must recognise rows seen before, in any earlier file, keep a
-*seen-rows store*: the distinct rows first seen in each micro-batch, under
-``batch=<id>``. A micro-batch compares its own distinct rows with the store
-of strictly earlier batches (a NULL-safe anti-join, so a hot duplicated row
-costs one comparison per batch) and writes the new ones under its own id.
+Jobs that must recognise rows seen before, in any earlier file, use Spark's
+stateful streaming ``dropDuplicates`` on the full row: the keys seen so far
+live in the checkpointed state store (no watermark, since a copy may land
+at any time; a RocksDB state store keeps large key sets off the heap), each
+new row costs one key lookup, and only rows never seen before reach the
+micro-batch handler.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,26 +58,19 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return df.drop(BATCH)
 
 
-def _earlier(spark: SparkSession, root: str, batch_id: int, columns: Sequence[str]) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
-        return None
-    return df.where(F.col(BATCH) < F.lit(batch_id)).select(*columns)
-
-
-def new_distinct_rows(batch_rows: DataFrame, store: str, batch_id: int, columns: Sequence[str]) -> DataFrame:
-    """Distinct rows of this micro-batch never seen by an earlier one; written
-    to the seen-rows store under this batch id and returned from there."""
-    spark = batch_rows.sparkSession
-    distinct = batch_rows.select(*columns).distinct()
-    prior = _earlier(spark, store, batch_id, columns)
-    if prior is not None:
-        cond = [distinct[c].eqNullSafe(prior[c]) for c in columns]
-        distinct = distinct.join(prior, cond, "left_anti")
-    path = batch_path(store, batch_id)
-    distinct.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def distinct_valid_rows(
+    spark: SparkSession,
+    landing_dir: str,
+    layout: Layout,
+    max_files_per_trigger: int | None = None,
+    where=None,
+) -> DataFrame:
+    """Valid rows of a landing folder, each distinct row once, the first time it lands."""
+    parsed = parse_data_lines(line_stream(spark, landing_dir, max_files_per_trigger), layout)
+    rows = parsed.where(F.col(IS_VALID))
+    if where is not None:
+        rows = rows.where(where)
+    return rows.select(*layout.names).dropDuplicates(layout.names)
 
 
 def _start(
@@ -137,36 +131,54 @@ def start_audit(
     layout: Layout = BOOKINGS,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Keep total, valid and corrupt line counts and the distinct valid rows
-    current as files land; :func:`audit_so_far` reads the audit row."""
+) -> list[StreamingQuery]:
+    """Keep the audit counts current as files land.
+
+    Two queries over the same landing folder: one counts data, valid and
+    corrupt lines per micro-batch; the other counts the distinct valid rows
+    seen for the first time. :func:`audit_so_far` combines them.
+    """
     parsed = parse_data_lines(line_stream(spark, landing_dir, max_files_per_trigger), layout)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(F.col(IS_VALID))
-        fresh = new_distinct_rows(valid, f"{state_dir}/seen", batch_id, layout.names)
-        counts = batch.agg(
+    def count_lines(batch: DataFrame, batch_id: int) -> None:
+        batch.agg(
             F.count(F.lit(1)).alias("total"),
             F.count(F.when(F.col(IS_VALID), F.lit(1))).alias("valid"),
             F.count(F.when(~F.col(IS_VALID), F.lit(1))).alias("corrupt"),
-        ).withColumn("new_distinct", F.lit(fresh.count()))
-        counts.write.mode("overwrite").parquet(batch_path(f"{state_dir}/counts", batch_id))
+        ).write.mode("overwrite").parquet(batch_path(f"{state_dir}/lines", batch_id))
 
-    return _start(parsed, handle, checkpoint, available_now, f"audit_{layout.name}")
+    def count_new(batch: DataFrame, batch_id: int) -> None:
+        batch.agg(F.count(F.lit(1)).alias("new_distinct")).write.mode("overwrite").parquet(
+            batch_path(f"{state_dir}/distinct", batch_id)
+        )
+
+    fresh = distinct_valid_rows(spark, landing_dir, layout, max_files_per_trigger)
+    return [
+        _start(parsed, count_lines, f"{checkpoint}/lines", available_now, f"audit_lines_{layout.name}"),
+        _start(fresh, count_new, f"{checkpoint}/distinct", available_now, f"audit_distinct_{layout.name}"),
+    ]
 
 
 def audit_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
     """The audit row over every micro-batch processed so far (zeros if none)."""
     zero = F.lit(0).cast("long")
-    try:
-        counts = spark.read.parquet(f"{state_dir}/counts")
-    except Exception:
-        counts = spark.createDataFrame([], "total long, valid long, corrupt long, new_distinct long")
-    return counts.agg(
-        F.coalesce(F.sum("total"), zero).cast("long").alias("total_rows"),
-        F.coalesce(F.sum(F.col("valid") - F.col("new_distinct")), zero).cast("long").alias("duplicate_rows"),
-        F.coalesce(F.sum("new_distinct"), zero).cast("long").alias("distinct_rows"),
-        F.coalesce(F.sum("corrupt"), zero).cast("long").alias("corrupt_rows"),
+    lines = read_batches(spark, f"{state_dir}/lines", "total long, valid long, corrupt long").agg(
+        F.coalesce(F.sum("total"), zero).alias("total"),
+        F.coalesce(F.sum("valid"), zero).alias("valid"),
+        F.coalesce(F.sum("corrupt"), zero).alias("corrupt"),
+    )
+    distinct = read_batches(spark, f"{state_dir}/distinct", "new_distinct long").agg(
+        F.coalesce(F.sum("new_distinct"), zero).alias("distinct")
+    )
+    both = lines.select("total", "valid", "corrupt", zero.alias("distinct")).unionByName(
+        distinct.select(zero.alias("total"), zero.alias("valid"), zero.alias("corrupt"), "distinct")
+    )
+    summed = both.agg(*[F.sum(c).cast("long").alias(c) for c in ["total", "valid", "corrupt", "distinct"]])
+    return summed.select(
+        F.col("total").alias("total_rows"),
+        (F.col("valid") - F.col("distinct")).alias("duplicate_rows"),
+        F.col("distinct").alias("distinct_rows"),
+        F.col("corrupt").alias("corrupt_rows"),
     )
 
 
@@ -187,8 +199,7 @@ def start_dedup(
     checkpointed state store (no watermark: a copy may land at any time),
     and the Parquet file sink commits each micro-batch exactly once.
     """
-    parsed = parse_data_lines(line_stream(spark, landing_dir, max_files_per_trigger), layout)
-    rows = parsed.where(F.col(IS_VALID)).select(*layout.names).dropDuplicates(layout.names)
+    rows = distinct_valid_rows(spark, landing_dir, layout, max_files_per_trigger)
     writer = (
         rows.writeStream.format("parquet")
         .option("path", output_dir)
@@ -211,12 +222,11 @@ def start_hourly_routes(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Clean-search counts per trimmed route and hour, however late a search lands."""
-    parsed = parse_data_lines(line_stream(spark, landing_dir, max_files_per_trigger), SEARCHES)
+    fresh = distinct_valid_rows(spark, landing_dir, SEARCHES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_distinct_rows(batch.where(F.col(IS_VALID)), f"{state_dir}/seen", batch_id, SEARCHES.names)
         counts = (
-            fresh.where(F.col("Origin").isNotNull() & F.col("Destination").isNotNull())
+            batch.where(F.col("Origin").isNotNull() & F.col("Destination").isNotNull())
             .select(
                 F.date_trunc("hour", utc_moment("Date", "Time")).alias("window_start"),
                 trim_spaces("Origin").alias("origin"),
@@ -228,7 +238,7 @@ def start_hourly_routes(
         )
         counts.write.mode("overwrite").parquet(batch_path(f"{state_dir}/counts", batch_id))
 
-    return _start(parsed, handle, checkpoint, available_now, "hourly_route_searches")
+    return _start(fresh, handle, checkpoint, available_now, "hourly_route_searches")
 
 
 def hourly_routes_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -260,23 +270,24 @@ def start_top_airports(
 ) -> StreamingQuery:
     """Republish the year's top arrival airports after every landing.
 
-    Each micro-batch adds the passengers of its newly seen distinct rows to
-    per-(arr_port, arr_city) partial sums, then ranks the summed table (one
+    Each micro-batch adds the passengers of its newly seen distinct rows
+    (the year's valid rows after ``dropDuplicates``) to per-(arr_port,
+    arr_city) partial sums, then ranks the summed table (one
     row per airport spelling, bounded by the airport list) and publishes the
     ranking under its batch id; :func:`published_ranking` reads the latest.
     """
-    parsed = parse_data_lines(line_stream(spark, landing_dir, max_files_per_trigger), BOOKINGS)
+    fresh = distinct_valid_rows(
+        spark, landing_dir, BOOKINGS, max_files_per_trigger, where=F.col("year") == F.lit(year)
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col(IS_VALID) & (F.col("year") == F.lit(year)))
-        fresh = new_distinct_rows(rows, f"{state_dir}/seen", batch_id, BOOKINGS.names)
-        fresh.groupBy("arr_port", "arr_city").agg(F.sum("pax").alias("pax")).write.mode("overwrite").parquet(
+        batch.groupBy("arr_port", "arr_city").agg(F.sum("pax").alias("pax")).write.mode("overwrite").parquet(
             batch_path(f"{state_dir}/pairs", batch_id)
         )
         pairs = spark.read.parquet(f"{state_dir}/pairs").where(F.col(BATCH) <= F.lit(batch_id))
         rank_pair_totals(pairs, k).write.mode("overwrite").parquet(batch_path(f"{state_dir}/ranking", batch_id))
 
-    return _start(parsed, handle, checkpoint, available_now, "top_arrival_airports")
+    return _start(fresh, handle, checkpoint, available_now, "top_arrival_airports")
 
 
 def published_ranking(spark: SparkSession, state_dir: str) -> DataFrame:

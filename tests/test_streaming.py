@@ -21,9 +21,10 @@ def _land(spark, landing, name, lines, day):
     return rows
 
 
-def _run(query):
-    query.awaitTermination()
-    assert query.exception() is None
+def _run(started):
+    for query in started if isinstance(started, list) else [started]:
+        query.awaitTermination()
+        assert query.exception() is None
 
 
 def test_ingest_and_audit_survive_restart(spark):
