@@ -35,8 +35,13 @@ def read_line_table(spark: SparkSession, path: str, min_partitions: int | None =
     more partitions than that, as any large input is, is left as it is.
     """
     lines = spark.read.parquet(path).select(*LINE_COLUMNS)
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        scan_partitions = lines.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the table as it is.
+        return lines
+    if scan_partitions < target:
         lines = lines.repartition(target)
     return lines
 

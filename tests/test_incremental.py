@@ -7,11 +7,16 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tarmac.operators.quality import valid_rows
+from tarmac.plans.common import clean_searches_of, raw_booked_routes
+from tarmac.plans.reference_sql import reference_sql
 from tarmac.plans.travel import flag_booked_searches_unique
+from tarmac.schemas import BOOKINGS
 from tarmac.sources.lines import read_booking_lines, read_search_lines
+from tarmac.sources.parse import parse_bookings
 from tarmac.streaming import incremental
+from tarmac.streaming.merge import merge_flags, merge_legs
 from tests.conftest import assert_same_rows, duck, rows_of
-from tarmac.plans.reference_sql import reference_sql
 
 
 def test_flag_refresh_equals_full_flags_and_is_rerunnable(spark, small_dir):
@@ -23,9 +28,6 @@ def test_flag_refresh_equals_full_flags_and_is_rerunnable(spark, small_dir):
     # the ledger skips merged files; forcing the same input through the merge changes nothing either
     again = incremental.refresh_flags(spark, s_lines, b_lines, state, unit="month")
     assert_same_rows(rows_of(again), expected)
-    from tarmac.streaming.merge import merge_flags
-    from tarmac.plans.common import clean_searches_of, raw_booked_routes
-
     merge_flags(spark, clean_searches_of(spark, small_dir), raw_booked_routes(spark, small_dir), state)
     assert_same_rows(rows_of(incremental.flagged_table(spark, state)), expected)
 
@@ -40,10 +42,5 @@ def test_leg_state_is_order_free_and_idempotent(spark, small_dir):
     late_first = b_lines.withColumn("landed_at", F.lit("2030-01-01").cast("timestamp") - (
         F.col("landed_at") - F.lit("2000-01-01").cast("timestamp")))
     incremental.refresh_legs(spark, late_first, state, unit="month")
-    from tarmac.streaming.merge import merge_legs
-    from tarmac.operators.quality import valid_rows
-    from tarmac.sources.parse import parse_bookings
-    from tarmac.schemas import BOOKINGS
-
     merge_legs(spark, valid_rows(parse_bookings(b_lines), BOOKINGS.names), BOOKINGS.names, state)
     assert_same_rows(rows_of(incremental.leg_state(spark, state)), expected)
