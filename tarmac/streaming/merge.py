@@ -54,6 +54,18 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _buckets_of(df: DataFrame) -> list[int]:
+    """The bucket ids present in ``df`` (at most the number of buckets)."""
+    return sorted(r[BUCKET] for r in df.select(BUCKET).distinct().collect())
+
+
+def _in_buckets(table: DataFrame | None, ids: list[int]) -> DataFrame | None:
+    """Only the given bucket partitions of a stored table (partition pruning)."""
+    if table is None:
+        return None
+    return table.where(F.col(BUCKET).isin(ids))
+
+
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
@@ -92,14 +104,19 @@ def merge_flags(
         .distinct()
         .withColumn(BUCKET, _bucket([F.col("o"), F.col("d")], buckets))
     )
-    routes = _materialise(_anti(routes, old_routes, ["o", "d"]))
-    known = routes if old_routes is None else old_routes.select("o", "d", BUCKET).unionByName(routes)
+    routes = _materialise(routes)
+    routes = _materialise(_anti(routes, _in_buckets(old_routes, _buckets_of(routes)), ["o", "d"]))
 
     searches = new_searches.select(*names).distinct()
-    searches = searches.withColumn(
-        BUCKET, _bucket([trim_spaces("Origin"), trim_spaces("Destination")], buckets)
+    searches = _materialise(
+        searches.withColumn(BUCKET, _bucket([trim_spaces("Origin"), trim_spaces("Destination")], buckets))
     )
-    searches = _anti(searches, old_flags, names)
+    search_buckets = _buckets_of(searches)
+    # Only the buckets the new searches fall in are read: a search and the
+    # routes it can match share a bucket.
+    searches = _anti(searches, _in_buckets(old_flags, search_buckets), names)
+    old_known = _in_buckets(old_routes, search_buckets)
+    known = routes if old_known is None else old_known.select("o", "d", BUCKET).unionByName(routes)
     hit = broadcast_if_small(known.select("o", "d").distinct().withColumn("__hit", F.lit(True)))
     inserts = searches.join(
         hit, (trim_spaces(searches["Origin"]) == hit["o"]) & (trim_spaces(searches["Destination"]) == hit["d"]), "left"
@@ -108,6 +125,7 @@ def merge_flags(
 
     updates = None
     if old_flags is not None and not routes.isEmpty():
+        old_flags = _in_buckets(old_flags, _buckets_of(routes))
         fresh = broadcast_if_small(routes.select("o", "d", BUCKET).withColumn("__new", F.lit(True)))
         touched = old_flags.where(F.col(FLAG) == 0).join(
             fresh.select("o", "d", F.col(BUCKET).alias("__b")),
