@@ -101,3 +101,14 @@ def test_validity_does_not_depend_on_projection(spark):
     parsed = parse_data_lines(line_table(spark, files), BOOKINGS)
     narrow = parsed.where("is_valid").select("dep_port").collect()
     assert [r["dep_port"] for r in narrow] == ["B"]
+
+
+def test_raw_text_reader_keeps_repeated_headers(spark, tmp_path):
+    from tarmac.sources.lines import read_landed_text
+    from tests.fixtures import write_landing
+
+    files = {"a.dat": [header(BOOKINGS), line(BOOKINGS, rloc="R1"), header(BOOKINGS), "", "   ", line(BOOKINGS, rloc="R2")]}
+    folder = write_landing(str(tmp_path), "bookings", files)
+    parsed = parse_data_lines(read_landed_text(spark, folder), BOOKINGS).collect()
+    assert sorted((r["rloc"], r["is_valid"]) for r in parsed if r["is_valid"]) == [("R1", True), ("R2", True)]
+    assert sum(1 for r in parsed if not r["is_valid"]) == 1
