@@ -56,3 +56,21 @@ def test_validity_filter_stays_above_the_parse(spark, small_dir):
     plan = plan_of(travel.clean_searches(spark, small_dir))
     filter_line = [line for line in plan.splitlines() if "Filter" in line and "is_valid" in line]
     assert filter_line and all("split(" not in line for line in filter_line)
+
+
+def test_oversized_route_side_falls_back_to_shuffle_join(spark, small_dir):
+    from tarmac.operators.matching import flag_matches
+    from tarmac.plans.common import clean_searches_of, raw_booked_routes
+    from tarmac.plans.travel import FLAG, ROUTE_PAIRS
+    from tests.conftest import assert_same_rows, rows_of
+
+    clean, routes = clean_searches_of(spark, small_dir), raw_booked_routes(spark, small_dir)
+    small = flag_matches(clean, routes, ROUTE_PAIRS, FLAG, unique_keys=True)
+    big = flag_matches(clean, routes, ROUTE_PAIRS, FLAG, unique_keys=True, max_broadcast_rows=1)
+    # beyond the row limit no broadcast is forced; Spark decides from its own
+    # size statistics, as for any other join
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(small) and not hinted(big)
+    assert_same_rows(rows_of(big), rows_of(small))
