@@ -27,33 +27,31 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its undirected component.
 
-    Minimum-label propagation: each round a node takes the smallest label
-    among itself and its neighbours; it stops when no label changes, after
-    at most the component's diameter rounds. Returns ``node, component``.
+    Each round a node takes the smallest label among itself and its
+    neighbours, and then the label of that label's node. The second step
+    lets labels skip ahead, so a long chain needs about the logarithm of its
+    length in rounds. It ends when a round changes nothing. Returns ``node,
+    component``.
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = broadcast_if_small(both.distinct())
-    labels = _checkpoint(_nodes(links).select("node", F.col("node").alias("component")))
-    for _ in range(max_rounds):
+    links = _checkpoint(both.distinct())
+    labels = _checkpoint(links.select(F.col("src").alias("node")).distinct().select("node", F.col("node").alias("component")))
+    while True:
         offered = (
             links.join(labels, F.col("src") == F.col("node"))
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("component").alias("offer"))
         )
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("__changed"),
-        )
-        updated = _checkpoint(updated)
-        changed = updated.where(F.col("__changed")).limit(1).count()
-        labels = updated.select("node", "component")
-        if changed == 0:
-            break
-    return labels
+        nearer = _checkpoint(labels.join(offered, "node").select("node", F.least("component", "offer").alias("near"), "component"))
+        ahead = nearer.select(F.col("node").alias("near"), F.col("near").alias("ahead"))
+        updated = _checkpoint(nearer.join(ahead, "near").select("node", F.col("ahead").alias("new"), "component"))
+        changed = updated.where("new < component").limit(1).count()
+        labels = updated.select("node", F.col("new").alias("component"))
+        if not changed:
+            return labels
 
 
 def pagerank(
