@@ -35,7 +35,8 @@ def _fold(of: int) -> Column:
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learn toxicity from the labelled documents outside fold 0 of 5; fold 1 calibrates the score."""
     known = labels.where((_fold(5) != 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = documents.select("doc_id", "text").where(_fold(5) != 0).join(known, "doc_id")
+    # One kind of join at every size: few labels now may be many later.
+    labelled = documents.select("doc_id", "text").where(_fold(5) != 0).join(known.hint("merge"), "doc_id")
     return toxicity.fit(labelled, _fold(5) == 1)
 
 
