@@ -162,16 +162,16 @@ def _pairs(group: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np
             yield left[apart], right[apart]
 
 
-def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The first place that each place is linked to, directly or through others."""
-    root = np.arange(count)
+def _link(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Roots after linking pairs: the first place that each place is linked to, directly or through others."""
     while True:
-        before = root.copy()
-        low = np.minimum(root[left], root[right])
-        np.minimum.at(root, left, low)
-        np.minimum.at(root, right, low)
-        root = root[root]
-        if np.array_equal(root, before):
+        a, b = root[left], root[right]
+        low = np.minimum(a, b)
+        np.minimum.at(root, a, low)
+        np.minimum.at(root, b, low)
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        if np.array_equal(root[left], root[right]):
             return root
 
 
@@ -183,15 +183,16 @@ def _compare(threshold: float):
         for table in _whole_groups(batches):
             keys = table["key"].to_numpy()
             values = np.frombuffer(b"".join(table["values"].to_pylist()), np.uint16).reshape(-1, VALUES)
+            root = np.arange(len(keys))
             for left, right in _pairs(table["group"].to_numpy(), table["side"].to_numpy()):
                 matches = np.zeros(len(left), np.int64)
                 for k in range(0, VALUES, STEP):
                     matches += (values[left, k : k + STEP] == values[right, k : k + STEP]).sum(axis=1)
                     stay = matches >= least[k + STEP]
                     left, right, matches = left[stay], right[stay], matches[stay]
-                root = _roots(len(keys), left, right)
-                linked = np.flatnonzero(root != np.arange(len(keys)))
-                yield pa.record_batch({"src": keys[linked], "dst": keys[root[linked]]})
+                root = _link(root, left, right)
+            linked = np.flatnonzero(root != np.arange(len(keys)))
+            yield pa.record_batch({"src": keys[linked], "dst": keys[root[linked]]})
 
     return compared
 
@@ -226,7 +227,7 @@ def _verify(threshold: float):
                 sizes, common = np.array([len(s) for s in sets]), _common(sets)
                 linked = common >= threshold * (sizes[:, None] + sizes - common) - 1e-6
                 linked &= (side[:, None] == 2) & ~np.eye(len(keys), dtype=bool) | (side[:, None] != side)
-                root = _roots(len(keys), *np.nonzero(linked))
+                root = _link(np.arange(len(keys)), *np.nonzero(linked))
                 yield pa.record_batch({"src": keys, "dst": keys[root], "links": linked @ copies})
 
     return verified
@@ -272,7 +273,7 @@ def similar_documents(documents: DataFrame, n: int = 5, threshold: float = 0.8)
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = buckets.join(sizes, "bucket").join(texts.select("key", "values"), "key")
     dealt = _blocks(members, "bucket").select("group", "side", "key", "values")
-    near = dealt.repartition("group").sortWithinPartitions("group").mapInArrow(_compare(threshold), "src long, dst long")
+    near = dealt.repartition("group").sortWithinPartitions("group", "key").mapInArrow(_compare(threshold), "src long, dst long")
     groups = connected_components(near).withColumnRenamed("node", "key")
 
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
@@ -283,7 +284,7 @@ def similar_documents(documents: DataFrame, n: int = 5, threshold: float = 0.8)
         _gram_sets(n), "key long, component long, size long, copies long, grams binary"
     )
     dealt = _blocks(sets.dropDuplicates(["key"]), "component").select("group", "side", "key", "copies", "grams")
-    exact = dealt.repartition("group").sortWithinPartitions("group")
+    exact = dealt.repartition("group").sortWithinPartitions("group", "key")
     exact = exact.mapInArrow(_verify(threshold), "src long, dst long, links long").checkpoint()
 
     links = exact.groupBy(F.col("src").alias("key")).agg(F.sum("links").alias("links"))
