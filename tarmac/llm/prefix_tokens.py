@@ -145,11 +145,18 @@ class PrefixCounter(dict):
         """Token counts of the prefixes that end after each character of piece ``k``.
 
         Where a text ends can change how its last two pieces are split, as
-        with spaces before a word, so those two are looked at together.
+        with spaces before a word or short endings. That is over after three
+        characters; from there on, the piece's own table holds.
         """
-        lead = pieces[k - 1] if k else ""
-        start = before[k - 1] if k else 0
-        return [start + self.count(lead + pieces[k][:n]) for n in range(1, len(pieces[k]) + 1)]
+        piece, lead, start = pieces[k], pieces[k - 1] if k else "", before[k - 1] if k else 0
+        open_ones = len(piece) if piece in self.special_texts else min(3, len(piece))
+        counts = [start + self.count(lead + piece[:n]) for n in range(1, open_ones + 1)]
+        if open_ones < len(piece):
+            table = [0]
+            self.extend(piece.encode(), table, [-1])
+            ends = accumulate(len(c.encode()) for c in piece)
+            counts += [before[k] + table[end] for end in list(ends)[open_ones:]]
+        return counts
 
     def prefix_counts(self, text: str) -> list[int]:
         """The token count of each prefix of a text, from the empty one to the whole."""
