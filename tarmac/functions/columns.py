@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_STAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-_TIME_TEXT = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_STAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_TIME_TEXT = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _STAMP_FORMAT = "yyyy-MM-dd HH:mm:ssX"
 
 

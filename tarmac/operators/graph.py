@@ -1,8 +1,8 @@
 """Graph operators over an edge DataFrame with columns ``src`` and ``dst``.
 
 They are written as iterative DataFrame jobs in the style of GraphFrames:
-each round is a join of the current state with the (size-checked, usually
-broadcast) edge list followed by an aggregation, and the state is written
+each round is a join of the current state with the edge list followed by an
+aggregation, and the state is written
 as a reliable checkpoint every few rounds so that plans stay short and a
 lost executor never forces a recomputation from the raw input. The number of
 rounds depends on the graph's shape (its diameter, or the convergence of
@@ -14,19 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.matching import broadcast_if_small
-from tarmac.sinks.files import checkpoint_dir
+from tarmac.sinks.files import checkpointed as _checkpoint
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its undirected component.
 
@@ -71,12 +65,12 @@ def pagerank(
     x = (1 - d)/N + d * P^T x, with P the transition matrix whose rows for
     dangling nodes are zero (a standard result on PageRank as a linear
     system). Iterating that system needs no global sum per round, so each
-    round is one join with the broadcast legs and one aggregation; the
+    round is one join with the legs and one aggregation; the
     result is normalised once at the end. Iteration stops when the largest
     relative change over ``rounds_per_check`` rounds is below ``tol``.
     Returns ``node, rank``.
     """
-    links = broadcast_if_small(edges.select("src", "dst").distinct())
+    links = _checkpoint(edges.select("src", "dst").distinct())
     outdeg = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("outdeg"))
     nodes = _nodes(links).join(outdeg, "node", "left").select(
         "node", F.coalesce("outdeg", F.lit(0)).cast("long").alias("outdeg")
@@ -124,6 +118,8 @@ def pagerank(
         x = state
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes after {max_rounds} rounds")
     total = x.agg(F.sum("x").alias("s")).first()["s"]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -136,7 +132,7 @@ def paths_up_to(edges: DataFrame, max_hops: int, sources: DataFrame | None = Non
     the state never exceeds one row per reachable pair. ``sources`` (a
     ``src`` column) restricts the starting nodes.
     """
-    links = broadcast_if_small(edges.select("src", "dst").distinct())
+    links = _checkpoint(edges.select("src", "dst").distinct())
     start = links if sources is None else links.join(sources.select("src").distinct(), "src", "left_semi")
     frontier = _checkpoint(start.select("src", "dst", F.lit(1).alias("hops")))
     reached = frontier

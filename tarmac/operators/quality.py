@@ -131,25 +131,20 @@ def corrupt_count(audit_row: DataFrame) -> DataFrame:
     )
 
 
-def surplus_duplicates(
-    parsed: DataFrame,
-    columns: Sequence[str],
-    line_id: Sequence[str] = ("src_file", "line_no"),
-) -> DataFrame:
+#: Copies that one row of a count is unfolded to at a time.
+_COPIES_AT_ONCE = 10_000
+
+
+def surplus_duplicates(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The surplus copies of valid rows: a row seen n times comes out n-1 times.
 
-    Equivalent to ``rows.exceptAll(rows.distinct())``, but built so a row with
-    millions of copies never has to be replicated by one task: each distinct
-    row elects one representative line (the smallest ``line_id``) with a
-    combinable ``min`` aggregate, and every other line comes out. The final
-    anti-join is keyed on the line identity, which is unique, so it cannot be
-    skewed.
+    Rows are counted, which moves each distinct row once, and the copies are
+    made from the counts. A row with very many copies is first split into
+    shares that are dealt to different tasks.
     """
-    ids = list(line_id)
-    valid = parsed.where(F.col(IS_VALID)).select(*ids, *columns)
-    keep = (
-        valid.groupBy(*columns)
-        .agg(F.min(F.struct(*ids)).alias("__first"))
-        .select(*[F.col(f"__first.{c}").alias(c) for c in ids])
-    )
-    return valid.join(keep, on=ids, how="left_anti").select(*columns)
+    cols = list(columns)
+    counted = parsed.where(F.col(IS_VALID)).groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("__left")).where("__left > 0")
+    shares = counted.withColumn("__share", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__left") - 1) / _COPIES_AT_ONCE))))
+    own = F.least(F.lit(_COPIES_AT_ONCE), F.col("__left") - F.col("__share") * _COPIES_AT_ONCE)
+    dealt = shares.withColumn("__own", own).repartition("__left", "__share", *cols[:3])
+    return dealt.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__own").cast("long")))).select(*cols)

@@ -21,7 +21,7 @@ from tarmac.functions.columns import days_between, safe_ratio, trim_spaces, utc_
 from tarmac.operators.quality import valid_rows
 from tarmac.plans.common import distinct_bookings, parsed_bookings, raw_booked_routes, valid_bookings
 
-_STAMP_EXACT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_STAMP_EXACT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _net(col: str = "pax"):
@@ -115,26 +115,12 @@ def monthly_pax_change(spark: SparkSession, source_dir: str) -> DataFrame:
     month (December of the prior year for January), never from an older one.
     """
     monthly = _monthly_airport_pax(spark, source_dir)
-    w = Window.partitionBy("arr_port").orderBy("year", "month")
-    prev_year = F.when(F.col("month") == 1, F.col("year") - 1).otherwise(F.col("year"))
-    prev_month = F.when(F.col("month") == 1, F.lit(12)).otherwise(F.col("month") - 1)
-    lagged = monthly.select(
-        "arr_port",
-        "year",
-        "month",
-        "pax",
-        F.lag("year").over(w).alias("__py"),
-        F.lag("month").over(w).alias("__pm"),
-        F.lag("pax").over(w).alias("__pp"),
-    )
-    adjacent = (F.col("__py") == prev_year) & (F.col("__pm") == prev_month)
-    return lagged.select(
-        "arr_port",
-        "year",
-        "month",
-        "pax",
-        F.when(adjacent, F.col("__pp")).alias("prev_pax"),
-    ).withColumn("pax_change", F.col("pax") - F.col("prev_pax"))
+    # Months in a row, so that the one before is one less; other month values have none.
+    real = F.col("month").between(1, 12)
+    number = F.when(real, F.col("year").cast("long") * 12 + F.col("month"))
+    before = Window.partitionBy("arr_port", number.isNull()).orderBy(number).rangeBetween(-1, -1)
+    prev = F.when(number.isNotNull(), F.max("pax").over(before))
+    return monthly.withColumn("prev_pax", prev).withColumn("pax_change", F.col("pax") - F.col("prev_pax"))
 
 
 def carrier_share_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,7 +144,7 @@ def cancellation_rate_by_route(spark: SparkSession, source_dir: str) -> DataFram
     zero = F.lit(0).cast("long")
     agg = rows.groupBy(trim_spaces("dep_port").alias("dep_port"), trim_spaces("arr_port").alias("arr_port")).agg(
         F.coalesce(F.sum(F.when(F.col("pax") > 0, F.col("pax"))).cast("long"), zero).alias("booked_pax"),
-        F.coalesce(F.sum(F.when(F.col("pax") < 0, -F.col("pax"))).cast("long"), zero).alias("cancelled_pax"),
+        F.coalesce(F.sum(F.when(F.col("pax") < 0, -F.col("pax").cast("long"))).cast("long"), zero).alias("cancelled_pax"),
     )
     return agg.withColumn("rate", safe_ratio(F.col("cancelled_pax"), F.col("booked_pax")))
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import utc_date
-from tarmac.operators.matching import broadcast_if_small
 from tarmac.operators.quality import line_class
 from tarmac.plans.common import parsed_bookings, parsed_searches
 from tarmac.schemas import BOOKINGS, SEARCHES
+from tarmac.sinks.files import checkpointed
 from tarmac.sources.lines import read_booking_lines, read_search_lines
 from tarmac.sources.parse import FIELD_COUNT, IS_VALID, parse_lines
 
@@ -82,7 +82,8 @@ def redelivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
             .where(F.col("src_file") != F.col("__first.src_file"))
             .select("src_file", F.col("__first.src_file").alias("original_file"), "file_lines")
         )
-        copy_lines = lines.join(broadcast_if_small(candidates.select("src_file", "original_file")), "src_file")
+        candidates = checkpointed(candidates)
+        copy_lines = lines.join(candidates.select("src_file", "original_file"), "src_file")
         orig_lines = lines.select(
             F.col("src_file").alias("original_file"), "line_no", F.col("line").alias("__orig_line")
         )

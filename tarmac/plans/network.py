@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.graph import connected_components, pagerank, paths_up_to
-from tarmac.operators.matching import broadcast_if_small
 from tarmac.plans.common import clean_searches_of, trimmed_legs
 from tarmac.functions.columns import trim_spaces
 
@@ -63,7 +62,7 @@ def searched_pairs_min_legs(spark: SparkSession, source_dir: str, max_legs: int
     reach = paths_up_to(trimmed_legs(spark, source_dir), max_legs, sources=origins)
     shortest = reach.groupBy("src", "dst").agg(F.min("hops").alias("min_legs"))
     return pairs.join(
-        broadcast_if_small(shortest).withColumnRenamed("src", "origin").withColumnRenamed("dst", "destination"),
+        shortest.withColumnRenamed("src", "origin").withColumnRenamed("dst", "destination"),
         ["origin", "destination"],
         "left",
     ).select("origin", "destination", F.col("min_legs").cast("int"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import safe_ratio, trim_spaces
-from tarmac.operators.matching import broadcast_if_small
 from tarmac.plans.common import clean_searches_of, distinct_bookings, valid_bookings, valid_searches
 from tarmac.plans.travel import FLAG, flag_booked_searches_unique
 from tarmac.sources.lines import read_airports
@@ -61,13 +60,13 @@ def unbooked_searched_routes(spark: SparkSession, source_dir: str) -> DataFrame:
         .select(trim_spaces("dep_port").alias("origin"), trim_spaces("arr_port").alias("destination"))
         .distinct()
     )
-    return _searched(spark, source_dir).join(broadcast_if_small(booked), ["origin", "destination"], "left_anti")
+    return _searched(spark, source_dir).join(booked, ["origin", "destination"], "left_anti")
 
 
 def booked_routes_never_searched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booked trimmed routes without any clean search, with their booking volume."""
     searched = _searched(spark, source_dir).select("origin", "destination")
-    never = _booked(spark, source_dir).join(broadcast_if_small(searched), ["origin", "destination"], "left_anti")
+    never = _booked(spark, source_dir).join(searched, ["origin", "destination"], "left_anti")
     return never.select(
         F.col("origin").alias("dep_port"), F.col("destination").alias("arr_port"), "booking_rows", "pax"
     )
@@ -121,4 +120,4 @@ def unknown_airport_codes(spark: SparkSession, source_dir: str) -> DataFrame:
         .unionByName(counted(searches, "Destination"))
     )
     known = read_airports(spark, source_dir).select(F.col("port").alias("code")).where(F.col("code").isNotNull())
-    return uses.join(broadcast_if_small(known), "code", "left_anti").select("source_column", "code", "occurrences")
+    return uses.join(known, "code", "left_anti").select("source_column", "code", "occurrences")

@@ -7,6 +7,7 @@ rerun with ``overwrite`` replaces the folder with the same content.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -18,14 +19,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint location, used for reliable checkpoints.
 
     It is the SparkContext's checkpoint folder, or ``spark.checkpoint.dir``
-    of the session. Only when neither is set, as in a local session, a new
-    temporary folder becomes the checkpoint location.
+    of the session. If neither is set, a local session gets a new temporary
+    folder; on a cluster that is an error, since machines do not share one.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if base:
         return base
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tarmac-"))
     return sc.getCheckpointDir()
 
@@ -35,6 +38,22 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark).rstrip("/"), *parts, uuid.uuid4().hex])
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` worked out once and kept in the shared checkpoint location."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there.
+
+    A table that is there but cannot be read is an error.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    there = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    return spark.read.parquet(path) if there else None
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with comma-separated part files, each with a header.
 

@@ -20,30 +20,14 @@ from pyspark.sql import functions as F
 
 from tarmac.schemas import LINE_COLUMNS
 
-# A character absent from landed text, used as the CSV separator so that the
-# text reader hands over each line whole.
-_LINE_SEPARATOR = "\u0001"
+# The CSV reader needs a separator; lines that hold this character are taken
+# from the record the reader keeps of lines with too many fields.
+_SEPARATOR = "\u0001"
 
 
-def read_line_table(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Read a stored line table (columns src_file, line_no, line, landed_at).
-
-    Parsing is the CPU-heavy step of every job and runs where the lines are
-    read. When the table yields fewer scan partitions than the session's
-    parallelism (a few large files, each a single split), the raw lines are
-    first spread round-robin so that every core parses; a table read in
-    more partitions than that, as any large input is, is left as it is.
-    """
-    lines = spark.read.parquet(path).select(*LINE_COLUMNS)
-    try:
-        target = min_partitions or spark.sparkContext.defaultParallelism
-        scan_partitions = lines.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the table as it is.
-        return lines
-    if scan_partitions < target:
-        lines = lines.repartition(target)
-    return lines
+def read_line_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored line table (columns src_file, line_no, line, landed_at)."""
+    return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -63,19 +47,18 @@ def read_airports(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, "airports"))
 
 
-def read_landed_text(spark: SparkSession, path: str, separator: str = _LINE_SEPARATOR) -> DataFrame:
+def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
     """Read raw landed text files as lines, without their header lines.
 
     The CSV reader splits files across tasks and drops the first line of each
-    file; with a separator that never occurs and quoting off, every line comes
-    back whole as one string. Line numbers are not known for raw files, so
+    file; quoting is off, and every line comes back whole as one string. Line numbers are not known for raw files, so
     ``line_no`` is NULL (never 1, so no line is taken for a header again);
-    ``src_file`` and ``landed_at`` come from the file's metadata. A line that
-    contains ``separator`` is cut there, so pick one absent from the data.
+    ``src_file`` and ``landed_at`` come from the file's metadata. Lines of
+    nothing but spaces and control characters are skipped as blank.
     """
     raw = (
         spark.read.option("header", True)
-        .option("sep", separator)
+        .option("sep", _SEPARATOR)
         .option("quote", "")
         .option("escape", "")
         .option("ignoreLeadingWhiteSpace", False)
@@ -83,13 +66,14 @@ def read_landed_text(spark: SparkSession, path: str, separator: str = _LINE_SEPA
         .option("nullValue", None)
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
-        .schema("line string")
+        .option("columnNameOfCorruptRecord", "whole")
+        .schema("line string, whole string")
         .csv(path)
     )
     return raw.select(
         F.col("_metadata.file_path").alias("src_file"),
         F.lit(None).cast("int").alias("line_no"),
-        F.coalesce(F.col("line"), F.lit("")).alias("line"),
+        F.coalesce("whole", "line", F.lit("")).alias("line"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
 

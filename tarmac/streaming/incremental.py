@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import utc_date
 from tarmac.operators.quality import valid_rows
 from tarmac.schemas import BOOKINGS, SEARCHES
-from tarmac.sinks.files import shared_dir
+from tarmac.sinks.files import read_if_there, shared_dir
 from tarmac.sources.lines import read_booking_lines, read_search_lines
 from tarmac.sources.parse import parse_data_lines
 from tarmac.streaming.merge import flagged_table, leg_state, merge_flags, merge_legs
@@ -30,11 +30,10 @@ def _batch_key(unit: str):
 
 
 def _pending(spark: SparkSession, lines: DataFrame, source: str, state_dir: str) -> DataFrame:
-    try:
-        ledger = spark.read.parquet(f"{state_dir}/{LEDGER}").where(F.col("source") == source)
-    except Exception:
+    ledger = read_if_there(spark, f"{state_dir}/{LEDGER}")
+    if ledger is None:
         return lines
-    return lines.join(ledger.select("src_file"), "src_file", "left_anti")
+    return lines.join(ledger.where(F.col("source") == source).select("src_file"), "src_file", "left_anti")
 
 
 def _record(spark: SparkSession, lines: DataFrame, source: str, state_dir: str, key) -> None:

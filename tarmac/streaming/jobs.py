@@ -29,6 +29,7 @@ from tarmac.functions.columns import trim_spaces, utc_moment
 from tarmac.operators.ranking import top_k_with_ties, window_total
 from tarmac.operators.quality import valid_rows
 from tarmac.schemas import BOOKINGS, LINE_SCHEMA, SEARCHES, Layout
+from tarmac.sinks.files import read_if_there
 from tarmac.sources.parse import FIELD_COUNT, IS_VALID, parse_data_lines
 from tarmac.streaming.merge import merge_flags
 
@@ -49,11 +50,8 @@ def batch_path(root: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """Everything written under ``root`` by all micro-batches (batch column dropped)."""
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
-        if schema is None:
-            raise
+    df = spark.read.parquet(root) if schema is None else read_if_there(spark, root)
+    if df is None:
         return spark.createDataFrame([], schema)
     return df.drop(BATCH)
 
@@ -228,7 +226,7 @@ def start_hourly_routes(
         counts = (
             batch.where(F.col("Origin").isNotNull() & F.col("Destination").isNotNull())
             .select(
-                F.date_trunc("hour", utc_moment("Date", "Time")).alias("window_start"),
+                F.timestamp_seconds(F.floor(F.unix_timestamp(utc_moment("Date", "Time")) / 3600) * 3600).alias("window_start"),
                 trim_spaces("Origin").alias("origin"),
                 trim_spaces("Destination").alias("destination"),
             )
@@ -293,9 +291,8 @@ def start_top_airports(
 def published_ranking(spark: SparkSession, state_dir: str) -> DataFrame:
     """The ranking published by the latest micro-batch."""
     schema = "arr_port string, arr_city string, cnt_of_pax long, rnk int"
-    try:
-        all_rankings = spark.read.parquet(f"{state_dir}/ranking")
-    except Exception:
+    all_rankings = read_if_there(spark, f"{state_dir}/ranking")
+    if all_rankings is None:
         return spark.createDataFrame([], schema)
     latest = all_rankings.agg(F.max(BATCH)).first()[0]
     return all_rankings.where(F.col(BATCH) == F.lit(latest)).drop(BATCH)

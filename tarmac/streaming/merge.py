@@ -22,22 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import flag, trim_spaces
-from tarmac.operators.matching import broadcast_if_small
 from tarmac.schemas import SEARCHES
-from tarmac.sinks.files import checkpoint_dir
+from tarmac.sinks.files import checkpointed as _materialise
+from tarmac.sinks.files import read_if_there as _read
 
 BUCKET = "bucket"
 FLAG = "is_search_end_with_booking"
 DEFAULT_BUCKETS = 64
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def _anti(new: DataFrame, old: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     if old is None:
         return new
@@ -49,11 +42,6 @@ def _bucket(cols: Sequence[Column], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _buckets_of(df: DataFrame) -> list[int]:
     """The bucket ids present in ``df`` (at most the number of buckets)."""
     return sorted(r[BUCKET] for r in df.select(BUCKET).distinct().collect())
@@ -117,7 +105,7 @@ def merge_flags(
     searches = _anti(searches, _in_buckets(old_flags, search_buckets), names)
     old_known = _in_buckets(old_routes, search_buckets)
     known = routes if old_known is None else old_known.select("o", "d", BUCKET).unionByName(routes)
-    hit = broadcast_if_small(known.select("o", "d").distinct().withColumn("__hit", F.lit(True)))
+    hit = known.select("o", "d").distinct().withColumn("__hit", F.lit(True))
     inserts = searches.join(
         hit, (trim_spaces(searches["Origin"]) == hit["o"]) & (trim_spaces(searches["Destination"]) == hit["d"]), "left"
     ).select(*names, flag(F.col("__hit").isNotNull()).alias(FLAG), BUCKET)
@@ -126,15 +114,15 @@ def merge_flags(
     updates = None
     if old_flags is not None and not routes.isEmpty():
         old_flags = _in_buckets(old_flags, _buckets_of(routes))
-        fresh = broadcast_if_small(routes.select("o", "d", BUCKET).withColumn("__new", F.lit(True)))
+        fresh = routes.select("o", "d", BUCKET).withColumn("__new", F.lit(True))
         touched = old_flags.where(F.col(FLAG) == 0).join(
             fresh.select("o", "d", F.col(BUCKET).alias("__b")),
             (trim_spaces(old_flags["Origin"]) == F.col("o")) & (trim_spaces(old_flags["Destination"]) == F.col("d")),
             "left_semi",
         )
-        affected = touched.select(BUCKET).distinct()
+        affected = _materialise(touched.select(BUCKET).distinct())
         if not affected.isEmpty():
-            rows = old_flags.join(broadcast_if_small(affected), BUCKET, "left_semi")
+            rows = old_flags.join(affected, BUCKET, "left_semi")
             updated = rows.join(
                 fresh.select("o", "d", "__new"),
                 (trim_spaces(rows["Origin"]) == F.col("o")) & (trim_spaces(rows["Destination"]) == F.col("d")),
@@ -196,7 +184,7 @@ def merge_legs(
     if not fresh.isEmpty():
         fresh.write.mode("append").partitionBy(BUCKET).parquet(rows_path)
 
-    affected = broadcast_if_small(distinct.select(BUCKET).distinct())
+    affected = distinct.select(BUCKET).distinct()
     rows = spark.read.parquet(rows_path).join(affected, BUCKET, "left_semi")
     legs = rows.groupBy(
         "rloc", trim_spaces("brd_port").alias("brd_port"), trim_spaces("off_port").alias("off_port"), BUCKET

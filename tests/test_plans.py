@@ -47,9 +47,11 @@ def test_ranking_limits_each_partition(spark, small_dir):
     assert plan.index("Window [dense_rank") < plan.index("HashAggregate")
 
 
-def test_route_side_is_broadcast(spark, small_dir):
-    plan = plan_of(travel.flag_booked_searches_unique(spark, small_dir))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+def test_small_route_side_is_broadcast_when_it_runs(spark, small_dir):
+    df = travel.flag_booked_searches_unique(spark, small_dir)
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
 
 
 def test_validity_filter_stays_above_the_parse(spark, small_dir):
@@ -58,19 +60,18 @@ def test_validity_filter_stays_above_the_parse(spark, small_dir):
     assert filter_line and all("split(" not in line for line in filter_line)
 
 
-def test_oversized_route_side_falls_back_to_shuffle_join(spark, small_dir):
-    from tarmac.operators.matching import flag_matches
-    from tarmac.plans.common import clean_searches_of, raw_booked_routes
-    from tarmac.plans.travel import FLAG, ROUTE_PAIRS
+def test_flags_do_not_depend_on_the_join_that_spark_picks(spark, small_dir):
     from tests.conftest import assert_same_rows, rows_of
 
-    clean, routes = clean_searches_of(spark, small_dir), raw_booked_routes(spark, small_dir)
-    small = flag_matches(clean, routes, ROUTE_PAIRS, FLAG, unique_keys=True)
-    big = flag_matches(clean, routes, ROUTE_PAIRS, FLAG, unique_keys=True, max_broadcast_rows=1)
-    # beyond the row limit no broadcast is forced; Spark decides from its own
-    # size statistics, as for any other join
-    def hinted(df):
-        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
-
-    assert hinted(small) and not hinted(big)
-    assert_same_rows(rows_of(big), rows_of(small))
+    small = rows_of(travel.flag_booked_searches_unique(spark, small_dir))
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for limit in limits:
+        spark.conf.set(limit, "-1")
+    try:
+        df = travel.flag_booked_searches_unique(spark, small_dir)
+        large = rows_of(df)
+        assert "BroadcastHashJoin" not in plan_of(df)
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit)
+    assert_same_rows(large, small)
