@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 _INT_TEXT = r"^[+-]?[0-9]+\z"
 _STAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_STAMP_EXACT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _TIME_TEXT = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _STAMP_FORMAT = "yyyy-MM-dd HH:mm:ssX"
@@ -54,6 +55,12 @@ def stamp_value(text: str | Column) -> Column:
     return F.when(t.rlike(_STAMP_TEXT), F.try_to_timestamp(completed, F.lit(_STAMP_FORMAT)))
 
 
+def exact_stamp(text: str | Column) -> Column:
+    """The UTC instant written exactly ``yyyy-MM-dd HH:mm:ss``, else NULL."""
+    t = col_of(text)
+    return F.when(t.rlike(_STAMP_EXACT), F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit(_STAMP_FORMAT)))
+
+
 def stamp_ok(text: str | Column) -> Column:
     t = col_of(text)
     return t.isNull() | stamp_value(t).isNotNull()

@@ -17,12 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import days_between, safe_ratio, trim_spaces, utc_date
+from tarmac.functions.columns import days_between, exact_stamp, safe_ratio, trim_spaces, utc_date
 from tarmac.operators.quality import valid_rows
 from tarmac.plans.common import distinct_bookings, parsed_bookings, raw_booked_routes, valid_bookings
 
-_STAMP_EXACT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-
 
 def _net(col: str = "pax"):
     return F.sum(col).cast("long")
@@ -152,10 +150,7 @@ def cancellation_rate_by_route(spark: SparkSession, source_dir: str) -> DataFram
 def booking_lead_time_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct positive bookings per number of days from activity to boarding."""
     rows = distinct_bookings(spark, source_dir)
-    brd = F.when(
-        F.col("brd_time").rlike(_STAMP_EXACT),
-        F.try_to_timestamp(F.concat(F.col("brd_time"), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
-    )
+    brd = exact_stamp("brd_time")
     leads = rows.select(
         days_between(utc_date(brd), utc_date("act_date")).alias("lead_days"), "pax", brd.alias("__brd")
     ).where((F.col("pax") > 0) & F.col("__brd").isNotNull() & F.col("lead_days").isNotNull())

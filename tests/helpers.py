@@ -10,6 +10,7 @@ PLAN_MODULES = [
     "tarmac.plans.searches",
     "tarmac.plans.routes",
     "tarmac.plans.feeds",
+    "tarmac.plans.journeys",
     "tarmac.plans.network",
     "tarmac.plans.estimates",
     "tarmac.plans.models",
