@@ -6,6 +6,8 @@ lazy plan from them; nothing is collected or cached here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,26 +15,29 @@ from tarmac.functions.columns import trim_spaces
 from tarmac.operators.quality import valid_rows
 from tarmac.schemas import BOOKINGS, SEARCHES, Layout
 from tarmac.sources.lines import read_booking_lines, read_search_lines
-from tarmac.sources.parse import parse_bookings, parse_searches
+from tarmac.sources.parse import parse_data_lines
 
 
-def parsed_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Booking data lines with typed fields, ``field_count`` and ``is_valid``."""
-    return parse_bookings(read_booking_lines(spark, source_dir))
+def parsed_bookings(spark: SparkSession, source_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Booking data lines with typed fields (all, or those named), ``field_count`` and ``is_valid``."""
+    return parse_data_lines(read_booking_lines(spark, source_dir), BOOKINGS, columns=columns)
 
 
-def parsed_searches(spark: SparkSession, source_dir: str, layout: Layout = SEARCHES) -> DataFrame:
-    """Search data lines with typed fields, ``field_count`` and ``is_valid``."""
-    return parse_searches(read_search_lines(spark, source_dir), layout=layout)
+def parsed_searches(spark: SparkSession, source_dir: str, layout: Layout = SEARCHES, columns: Sequence[str] | None = None) -> DataFrame:
+    """Search data lines with typed fields (all, or those named), ``field_count`` and ``is_valid``."""
+    return parse_data_lines(read_search_lines(spark, source_dir), layout, columns=columns)
 
 
-def valid_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+def valid_bookings(spark: SparkSession, source_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Every valid booking line (copies kept) with its line identity."""
-    return valid_rows(parsed_bookings(spark, source_dir))
+    return valid_rows(parsed_bookings(spark, source_dir, columns))
 
 
-def valid_searches(spark: SparkSession, source_dir: str, layout: Layout = SEARCHES) -> DataFrame:
-    return valid_rows(parsed_searches(spark, source_dir, layout))
+def valid_searches(
+    spark: SparkSession, source_dir: str, layout: Layout = SEARCHES, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Every valid search line (copies kept) with its line identity."""
+    return valid_rows(parsed_searches(spark, source_dir, layout, columns))
 
 
 def distinct_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,7 +52,8 @@ def clean_searches_of(spark: SparkSession, source_dir: str, layout: Layout = SEA
 
 def raw_booked_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (dep_port, arr_port) of valid bookings, values as stored."""
-    return valid_rows(parsed_bookings(spark, source_dir), ["dep_port", "arr_port"]).distinct()
+    ports = ["dep_port", "arr_port"]
+    return valid_rows(parsed_bookings(spark, source_dir, ports), ports).distinct()
 
 
 def trimmed_legs(spark: SparkSession, source_dir: str) -> DataFrame:

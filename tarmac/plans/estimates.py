@@ -17,15 +17,18 @@ from tarmac.plans.common import clean_searches_of, valid_searches
 
 
 def approx_distinct_offices_by_country(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct searching offices per Country (NULL a group)."""
-    return clean_searches_of(spark, source_dir).groupBy("Country").agg(
+    """Estimated distinct searching offices per Country (NULL a group).
+
+    Copies of a search do not change a distinct count, so they stay.
+    """
+    return valid_searches(spark, source_dir, columns=["Country", "OfficeID"]).groupBy("Country").agg(
         F.approx_count_distinct("OfficeID", rsd).cast("long").alias("offices")
     )
 
 
 def approx_distinct_searched_routes(spark: SparkSession, source_dir: str, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct trimmed (origin, destination) among valid search lines."""
-    lines = valid_searches(spark, source_dir).where(F.col("Origin").isNotNull() & F.col("Destination").isNotNull())
+    lines = valid_searches(spark, source_dir, columns=["Origin", "Destination"]).where(F.col("Origin").isNotNull() & F.col("Destination").isNotNull())
     route = F.struct(trim_spaces("Origin").alias("o"), trim_spaces("Destination").alias("d"))
     return lines.agg(F.approx_count_distinct(route, rsd).cast("long").alias("routes"))
 

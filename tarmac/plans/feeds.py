@@ -84,7 +84,8 @@ def redelivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         candidates = checkpointed(candidates)
         copy_lines = lines.join(candidates.select("src_file", "original_file"), "src_file")
-        orig_lines = lines.select(
+        originals = candidates.select(F.col("original_file").alias("src_file")).distinct()
+        orig_lines = lines.join(originals, "src_file", "left_semi").select(
             F.col("src_file").alias("original_file"), "line_no", F.col("line").alias("__orig_line")
         )
         matched = (

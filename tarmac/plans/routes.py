@@ -101,23 +101,14 @@ def unknown_airport_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     so only one row per distinct (field, code) meets the airport list.
     """
 
-    def counted(df: DataFrame, field: str) -> DataFrame:
-        code = trim_spaces(field)
-        return (
-            df.select(code.alias("code"))
-            .where(F.col("code").isNotNull() & (F.col("code") != ""))
-            .groupBy("code")
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .select(F.lit(field).alias("source_column"), "code", "occurrences")
-        )
-
-    bookings = valid_bookings(spark, source_dir)
-    searches = valid_searches(spark, source_dir)
-    uses = (
-        counted(bookings, "dep_port")
-        .unionByName(counted(bookings, "arr_port"))
-        .unionByName(counted(searches, "Origin"))
-        .unionByName(counted(searches, "Destination"))
+    def counted(lines: DataFrame, fields: list[str]) -> DataFrame:
+        uses = F.array(*[F.struct(F.lit(f).alias("source_column"), trim_spaces(f).alias("code")) for f in fields])
+        codes = lines.select(F.inline(uses)).where("code <> ''")
+        return codes.groupBy("source_column", "code").agg(F.count(F.lit(1)).alias("occurrences"))
+
+    ports, ends = ["dep_port", "arr_port"], ["Origin", "Destination"]
+    uses = counted(valid_bookings(spark, source_dir, ports), ports).unionByName(
+        counted(valid_searches(spark, source_dir, columns=ends), ends)
     )
     known = read_airports(spark, source_dir).select(F.col("port").alias("code")).where(F.col("code").isNotNull())
     return uses.join(known, "code", "left_anti").select("source_column", "code", "occurrences")

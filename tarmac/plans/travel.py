@@ -9,7 +9,7 @@ checkpoint location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.matching import flag_matches
@@ -166,14 +166,15 @@ def input_summary(spark: SparkSession, source_dir: str, year: int = 2013) -> Dat
     """The year's distinct valid bookings, the clean searches and the booked
     routes, counted in one row (zeros for empty inputs).
 
-    Bookings are parsed and deduplicated once: the distinct rows are grouped
-    by route (each group counting its rows of the year), which yields both
-    the route count and the year's row count.
+    Bookings are parsed and deduplicated once. Rows of other years only matter
+    for their route, so their other columns are blanked first and most of
+    them fall together before anything is moved.
     """
     zero = F.lit(0).cast("long")
-    per_route = distinct_bookings(spark, source_dir).groupBy("dep_port", "arr_port").agg(
-        F.count(F.when(F.col("year") == F.lit(year), F.lit(1))).alias("__in_year")
-    )
+    route, in_year = ["dep_port", "arr_port"], F.col("year").eqNullSafe(F.lit(year))
+    others = [F.when(in_year, F.col(c)).alias(c) for c in BOOKINGS.names if c not in route]
+    rows = valid_rows(parsed_bookings(spark, source_dir), BOOKINGS.names).select(*route, *others).distinct()
+    per_route = rows.groupBy(*route).agg(F.count("year").alias("__in_year"))
     booking_part = per_route.agg(
         F.coalesce(F.sum("__in_year"), zero).cast("long").alias("bookings_in_year"),
         zero.alias("clean_searches"),
@@ -186,6 +187,33 @@ def input_summary(spark: SparkSession, source_dir: str, year: int = 2013) -> Dat
     return booking_part.unionByName(search_part).agg(*[F.sum(c).cast("long").alias(c) for c in names])
 
 
+def analyse_feeds(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, year: int = 2013, k: int = 10
+) -> DataFrame:
+    """Run both audits, the airport ranking and the flagged export; one row sums them up.
+
+    Under ``output_dir`` go the corrupt lines of both feeds as tables, and
+    ``top_arrival_airports`` and ``flagged_searches`` as CSV with a header.
+    Their rows are counted while they are written.
+    """
+    out = output_dir or shared_dir(spark, "analysis")
+    corrupt_booking_lines(spark, source_dir, f"{out}/corrupt_bookings")
+    corrupt_search_lines(spark, source_dir, f"{out}/corrupt_searches")
+    ranked, flagged, rows = Observation(), Observation(), F.count(F.lit(1)).alias("rows")
+    write_csv(top_arrival_airports(spark, source_dir, year, k).observe(ranked, rows), f"{out}/top_arrival_airports")
+    booked = F.count(F.when(F.col(FLAG) == 1, F.lit(1))).alias("booked")
+    write_csv(flag_booked_searches(spark, source_dir).observe(flagged, rows, booked), f"{out}/flagged_searches")
+
+    both = None
+    for name, audited in (("booking", audit_bookings(spark, source_dir)), ("search", audit_searches(spark, source_dir))):
+        named = audited.select(*[F.col(c).alias(f"{name}_{c}") for c in AUDIT_COLUMNS])
+        both = named if both is None else both.unionByName(named, allowMissingColumns=True)
+    counts = {"ranked_airports": ranked.get["rows"], "flagged_searches": flagged.get["rows"], "booked_searches": flagged.get["booked"]}
+    return both.agg(*[F.sum(c).alias(c) for c in both.columns]).select(
+        "*", *[F.lit(n).cast("long").alias(c) for c, n in counts.items()]
+    )
+
+
 # --- ingestion and quarantine ---------------------------------------------------
 
 def _typed_table(parsed: DataFrame, layout: Layout) -> DataFrame:
@@ -228,6 +256,7 @@ def corrupt_search_lines(spark: SparkSession, source_dir: str, output_dir: str |
 
 __all__ = [
     "FLAG",
+    "analyse_feeds",
     "audit_booking_files",
     "audit_bookings",
     "audit_search_files",

@@ -15,6 +15,7 @@ empty or made only of spaces.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +36,24 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
+def _read_feed(spark: SparkSession, source_dir: str, table: str, folder: str) -> DataFrame:
+    """The feed's line table, or its text files if the source folder has no such table."""
+    try:
+        return read_line_table(spark, table_path(source_dir, table))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_landed_text(spark, f"{source_dir.rstrip('/')}/{folder}")
+
+
 def read_booking_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_line_table(spark, table_path(source_dir, "booking_lines"))
+    """Lines of ``booking_lines.parquet`` in the source folder, or of the text files under ``bookings``."""
+    return _read_feed(spark, source_dir, "booking_lines", "bookings")
 
 
 def read_search_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_line_table(spark, table_path(source_dir, "search_lines"))
+    """Lines of ``search_lines.parquet`` in the source folder, or of the text files under ``searches``."""
+    return _read_feed(spark, source_dir, "search_lines", "searches")
 
 
 def read_airports(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,14 +64,15 @@ def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
     """Read raw landed text files as lines, without their header lines.
 
     The CSV reader splits files across tasks and drops the first line of each
-    file; quoting is off, and every line comes back whole as one string. Line numbers are not known for raw files, so
-    ``line_no`` is NULL (never 1, so no line is taken for a header again);
+    file; quoting is off, and every line comes back whole as one string. A line
+    ends at a line feed. Line numbers are not known for raw files, so ``line_no`` is NULL (never 1, so no line is taken for a header again);
     ``src_file`` and ``landed_at`` come from the file's metadata. Lines of
     nothing but spaces and control characters are skipped as blank.
     """
     raw = (
         spark.read.option("header", True)
         .option("sep", _SEPARATOR)
+        .option("lineSep", "\n")
         .option("quote", "")
         .option("escape", "")
         .option("ignoreLeadingWhiteSpace", False)

@@ -50,14 +50,20 @@ def parse_lines(
     layout: Layout,
     keep: Sequence[str] = tuple(LINE_COLUMNS),
     line_col: str = "line",
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Parse text lines into the layout's typed fields.
 
-    Returns the ``keep`` columns, then one column per layout field (NULL where
-    the line has the wrong number of fields), then ``field_count`` (pieces
+    Returns the ``keep`` columns, then one column per layout field, or only
+    those named in ``columns`` (NULL where the line has the wrong number of
+    fields), then ``field_count`` (pieces
     when split at every ``^``) and ``is_valid``.
     """
     width = layout.width
+    wanted = [n for n in layout.names if columns is None or n in columns]
+    # Typed fields decide whether a line is valid, so they are always read.
+    fields = [(n, k) for n, k in layout.fields if n in wanted or k != STRING]
+    place = {n: i for i, n in enumerate(layout.names)}
     pieces = lines.select(*keep, F.split(F.col(line_col), r"\^", -1).alias("__all"))
     # Fields are taken only from lines with the right number of pieces; for
     # other lines the array is NULL and so is every field.
@@ -69,20 +75,20 @@ def parse_lines(
     raw = counted.select(
         *keep,
         FIELD_COUNT,
-        *[empty_to_null(F.get(F.col("__parts"), i)).alias(_raw(name)) for i, name in enumerate(layout.names)],
+        *[empty_to_null(F.get(F.col("__parts"), place[n])).alias(_raw(n)) for n, _ in fields],
     )
     typed = raw.select(
         *keep,
         FIELD_COUNT,
-        *[F.col(_raw(n)) for n, k in layout.fields if k != STRING],
-        *[_CONVERT[k](F.col(_raw(n))).alias(n) for n, k in layout.fields],
+        *[F.col(_raw(n)) for n, k in fields if k != STRING],
+        *[_CONVERT[k](F.col(_raw(n))).alias(n) for n, k in fields],
     )
     checks = [F.col(FIELD_COUNT) == width]
-    checks += [F.col(_raw(n)).isNull() | F.col(n).isNotNull() for n, k in layout.fields if k != STRING]
+    checks += [F.col(_raw(n)).isNull() | F.col(n).isNotNull() for n, k in fields if k != STRING]
     valid = checks[0]
     for c in checks[1:]:
         valid = valid & c
-    record = F.struct(*[F.col(n) for n in layout.names], F.col(FIELD_COUNT), valid.alias(IS_VALID))
+    record = F.struct(*[F.col(n) for n in wanted], F.col(FIELD_COUNT), valid.alias(IS_VALID))
     # Expanding the record through a generator keeps later filters on
     # is_valid or on parsed fields above the parse: Catalyst does not push a
     # predicate below the generator that produces its columns, so the line is
@@ -91,9 +97,11 @@ def parse_lines(
     return packed.select(*keep, F.inline(F.array(F.col("__record"))))
 
 
-def parse_data_lines(lines: DataFrame, layout: Layout, keep: Sequence[str] = tuple(LINE_COLUMNS)) -> DataFrame:
+def parse_data_lines(
+    lines: DataFrame, layout: Layout, keep: Sequence[str] = tuple(LINE_COLUMNS), columns: Sequence[str] | None = None
+) -> DataFrame:
     """Drop headers and blank lines, then parse the rest."""
-    return parse_lines(data_lines(lines), layout, keep)
+    return parse_lines(data_lines(lines), layout, keep, columns=columns)
 
 
 def parse_bookings(lines: DataFrame, keep: Sequence[str] = tuple(LINE_COLUMNS)) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import trim_spaces
 from tarmac.plans import estimates, models, network, searches
 from tarmac.plans.common import clean_searches_of, trimmed_legs, valid_searches
+from tarmac.schemas import BOOKINGS
+from tests.fixtures import header, line, line_table
 
 
 @pytest.fixture(scope="module")
@@ -130,6 +132,23 @@ def test_classifier_auc_on_later_searches(spark, source, tmp_path):
     assert (tmp_path / "model" / "pipeline").exists()
 
 
+def test_forecast_continues_trends_and_counts_missing_months(spark, tmp_path):
+    rows = []
+    for t in range(24):
+        common = dict(year=2013 + t // 12, month=t % 12 + 1, dep_port="XXX")
+        rows.append(line(BOOKINGS, rloc=f"A{t}", arr_port="AAA ", pax=100 + 5 * t, **common))
+        if t < 12:
+            rows.append(line(BOOKINGS, rloc=f"B{t}", arr_port="BBB", pax=60, **common))
+    # A stored year that cannot be right must not move the forecast.
+    rows.append(line(BOOKINGS, rloc="C", arr_port="AAA", pax=9, year=2147483647, month=12))
+    line_table(spark, {"made_up.dat": [header(BOOKINGS), *rows]}).write.parquet(str(tmp_path / "booking_lines.parquet"))
+    found = {(r.arr_port, r.year, r.month): r for r in models.arrival_pax_forecast(spark, str(tmp_path), horizon=2).collect()}
+    assert found.keys() == {(a, 2015, m) for a in ("AAA", "BBB") for m in (1, 2)}
+    assert found["AAA", 2015, 1].forecast_pax == pytest.approx(220) and found["AAA", 2015, 2].forecast_pax == pytest.approx(225)
+    # BBB ended a year ago: its forecast lies below its last months.
+    assert found["BBB", 2015, 1].forecast_pax < 30 and found["BBB", 2015, 1].history_months == 24
+
+
 def test_forecast_has_next_months_per_airport(spark, small_dir):
     fc = models.arrival_pax_forecast(spark, small_dir, horizon=3)
     per_airport = fc.groupBy("arr_port").agg(F.count(F.lit(1)).alias("n")).collect()

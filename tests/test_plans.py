@@ -33,6 +33,17 @@ def test_audit_reads_each_line_once(spark, small_dir):
     assert plan.count("Generate inline") == 1
 
 
+def test_codes_of_each_feed_are_read_in_one_pass(spark, small_dir):
+    plan = plan_of(routes.unknown_airport_codes(spark, small_dir))
+    # Bookings and searches once each, and the airport list for either.
+    assert plan.count("FileScan parquet") == 4
+
+
+def test_only_wanted_and_typed_fields_are_parsed(spark, small_dir):
+    plan = plan_of(bookings.booked_routes_trimmed(spark, small_dir))
+    assert "carrier" not in plan
+
+
 def test_scan_reads_only_needed_columns_and_pushes_header_filter(spark, small_dir):
     plan = plan_of(travel.top_arrival_airports(spark, small_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
