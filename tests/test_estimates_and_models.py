@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import trim_spaces
 from tarmac.plans import estimates, models, network, searches
 from tarmac.plans.common import clean_searches_of, trimmed_legs, valid_searches
-from tarmac.schemas import BOOKINGS
+from tarmac.schemas import BOOKINGS, SEARCHES
 from tests.fixtures import header, line, line_table
 
 
@@ -118,7 +118,6 @@ def _auc(scores, labels):
 
 def test_classifier_auc_on_later_searches(spark, source, tmp_path):
     from tarmac.plans.travel import flag_booked_searches_unique
-    from tarmac.schemas import SEARCHES
 
     scored = models.search_booking_classifier(spark, source, str(tmp_path / "model"))
     labels = flag_booked_searches_unique(spark, source).where(F.col("Date").startswith("2014"))
@@ -164,3 +163,41 @@ def test_office_clusters_and_robot_scores(spark, small_dir):
     robots = models.robot_office_detection(spark, small_dir)
     assert robots.count() == offices.count()
     assert robots.where((F.col("robot_score") < 0) | (F.col("robot_score") > 1)).count() == 0
+
+
+@pytest.fixture(scope="module")
+def made_up_offices(spark, tmp_path_factory):
+    """Ten offices that search by day, ten by night for other trips, and one machine; all made up."""
+    rows = []
+    for office in range(10):
+        for n in range(12):
+            day = f"2013-03-{n + 1:02d}"
+            rows.append(line(SEARCHES, OfficeID=f"DAY{office}", Date=day, Time=f"{9 + n % 8:02d}:{office:02d}:00", Origin="AAA",
+                             Destination=f"D{n}", RoundTrip=1, Seg1Date=f"2013-04-{n + 1:02d}"))
+            rows.append(line(SEARCHES, OfficeID=f"NIGHT{office}", Date=day, Time=f"{n % 5:02d}:{office:02d}:00", Origin="BBB",
+                             Destination=f"E{n % 3}", RoundTrip=0, Seg1Date=day))
+    for n in range(300):
+        same = line(SEARCHES, OfficeID="MACHINE", Date="2013-03-01", Time=f"03:{n // 60:02d}:{n % 60:02d}", Origin="CCC", Destination="DDD")
+        rows += [same, same]
+    folder = str(tmp_path_factory.mktemp("offices"))
+    line_table(spark, {"made_up.dat": [header(SEARCHES), *rows]}).write.parquet(f"{folder}/search_lines.parquet")
+    return folder
+
+
+def test_offices_that_behave_alike_share_a_cluster(spark, made_up_offices):
+    found = {r.OfficeID: r.cluster for r in models.office_behavior_clusters(spark, made_up_offices, k=3).collect()}
+    groups = [{c for o, c in found.items() if o.startswith(kind)} for kind in ("DAY", "NIGHT", "MACHINE")]
+    assert len(found) == 21 and all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
+
+
+def test_machine_has_the_highest_robot_score(spark, made_up_offices):
+    found = models.robot_office_detection(spark, made_up_offices).orderBy(F.desc("robot_score")).collect()
+    assert found[0].OfficeID == "MACHINE" and found[0].is_robot and not found[1].is_robot
+    assert found[0].searches == 300 and found[0].peak_per_minute == 60 and found[0].resend_share == 0.5
+
+
+def test_rates_of_a_fold_leave_out_its_own_labels(spark):
+    train = spark.createDataFrame([("A", 0, 1), ("A", 1, 0), ("A", 1, 0), ("B", 0, 1)], f"k string, __fold int, {models.FLAG} int")
+    rates = {(r.k, r["__fold"]): r.rate for r in models._rate_table(train, ["k"], "rate", 0.5, weight=2.0).collect()}
+    assert rates["A", 0] == 0.25 and rates["A", 1] == pytest.approx(2 / 3)
+    assert rates["A", models.FOLDS] == 0.4 and ("B", 0) not in rates
