@@ -12,9 +12,9 @@ repeated.
 Jobs that must recognise rows seen before, in any earlier file, use Spark's
 stateful streaming ``dropDuplicates`` on the full row: the keys seen so far
 live in the checkpointed state store (no watermark, since a copy may land
-at any time; a RocksDB state store keeps large key sets off the heap), each
-new row costs one key lookup, and only rows never seen before reach the
-micro-batch handler.
+at any time), each costs one key lookup, and only rows never seen before reach the
+micro-batch handler. These jobs keep their state in RocksDB, on disk, so the
+keys need not fit in memory.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tarmac.functions.columns import trim_spaces, utc_moment
 from tarmac.operators.ranking import top_k_with_ties, window_total
@@ -34,6 +34,9 @@ from tarmac.sources.parse import FIELD_COUNT, IS_VALID, parse_data_lines
 from tarmac.streaming.merge import merge_flags
 
 BATCH = "batch"
+FILE = "landed_file"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,12 +66,29 @@ def distinct_valid_rows(
     max_files_per_trigger: int | None = None,
     where=None,
 ) -> DataFrame:
-    """Valid rows of a landing folder, each distinct row once, the first time it lands."""
-    parsed = parse_data_lines(line_stream(spark, landing_dir, max_files_per_trigger), layout)
+    """Valid rows of a landing folder, each distinct row once, with the file it first landed in."""
+    parsed = _parsed_with_file(spark, landing_dir, layout, max_files_per_trigger)
     rows = parsed.where(F.col(IS_VALID))
     if where is not None:
         rows = rows.where(where)
-    return rows.select(*layout.names).dropDuplicates(layout.names)
+    return rows.select(*layout.names, FILE).dropDuplicates(layout.names)
+
+
+def _parsed_with_file(spark: SparkSession, landing_dir: str, layout: Layout, max_files_per_trigger: int | None) -> DataFrame:
+    lines = line_stream(spark, landing_dir, max_files_per_trigger).withColumn(FILE, F.col("_metadata.file_path"))
+    return parse_data_lines(lines, layout, keep=[FILE])
+
+
+def _start_writer(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a query that keeps its state in RocksDB; the session's own setting stays as it was."""
+    spark = SparkSession.active()
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
 
 
 def _start(
@@ -81,8 +101,7 @@ def _start(
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start_writer(writer, available_now)
 
 
 # --- ingestion ----------------------------------------------------------------
@@ -132,21 +151,22 @@ def start_audit(
 ) -> list[StreamingQuery]:
     """Keep the audit counts current as files land.
 
-    Two queries over the same landing folder: one counts data, valid and
-    corrupt lines per micro-batch; the other counts the distinct valid rows
-    seen for the first time. :func:`audit_so_far` combines them.
+    Two queries over the same landing folder: one counts the data, valid and
+    corrupt lines of each landed file; the other counts the distinct valid
+    rows that each file was the first to bring. :func:`audit_so_far` combines
+    them.
     """
-    parsed = parse_data_lines(line_stream(spark, landing_dir, max_files_per_trigger), layout)
+    parsed = _parsed_with_file(spark, landing_dir, layout, max_files_per_trigger)
 
     def count_lines(batch: DataFrame, batch_id: int) -> None:
-        batch.agg(
+        batch.groupBy(FILE).agg(
             F.count(F.lit(1)).alias("total"),
             F.count(F.when(F.col(IS_VALID), F.lit(1))).alias("valid"),
             F.count(F.when(~F.col(IS_VALID), F.lit(1))).alias("corrupt"),
         ).write.mode("overwrite").parquet(batch_path(f"{state_dir}/lines", batch_id))
 
     def count_new(batch: DataFrame, batch_id: int) -> None:
-        batch.agg(F.count(F.lit(1)).alias("new_distinct")).write.mode("overwrite").parquet(
+        batch.groupBy(FILE).agg(F.count(F.lit(1)).alias("new_distinct")).write.mode("overwrite").parquet(
             batch_path(f"{state_dir}/distinct", batch_id)
         )
 
@@ -158,25 +178,21 @@ def start_audit(
 
 
 def audit_so_far(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The audit row over every micro-batch processed so far (zeros if none)."""
+    """The audit row over every file whose lines are counted so far (zeros if none).
+
+    Either query may be ahead of the other. First-seen rows count only for
+    files whose lines are counted, so there are never more of them than valid
+    lines; files that wait for their distinct rows show as duplicates until then.
+    """
     zero = F.lit(0).cast("long")
-    lines = read_batches(spark, f"{state_dir}/lines", "total long, valid long, corrupt long").agg(
-        F.coalesce(F.sum("total"), zero).alias("total"),
-        F.coalesce(F.sum("valid"), zero).alias("valid"),
-        F.coalesce(F.sum("corrupt"), zero).alias("corrupt"),
-    )
-    distinct = read_batches(spark, f"{state_dir}/distinct", "new_distinct long").agg(
-        F.coalesce(F.sum("new_distinct"), zero).alias("distinct")
-    )
-    both = lines.select("total", "valid", "corrupt", zero.alias("distinct")).unionByName(
-        distinct.select(zero.alias("total"), zero.alias("valid"), zero.alias("corrupt"), "distinct")
-    )
-    summed = both.agg(*[F.sum(c).cast("long").alias(c) for c in ["total", "valid", "corrupt", "distinct"]])
-    return summed.select(
-        F.col("total").alias("total_rows"),
-        (F.col("valid") - F.col("distinct")).alias("duplicate_rows"),
-        F.col("distinct").alias("distinct_rows"),
-        F.col("corrupt").alias("corrupt_rows"),
+    lines = read_batches(spark, f"{state_dir}/lines", f"{FILE} string, total long, valid long, corrupt long")
+    distinct = read_batches(spark, f"{state_dir}/distinct", f"{FILE} string, new_distinct long")
+    total = lambda c: F.coalesce(F.sum(c), zero)
+    return lines.join(distinct, FILE, "left").agg(
+        total("total").alias("total_rows"),
+        (total("valid") - total("new_distinct")).alias("duplicate_rows"),
+        total("new_distinct").alias("distinct_rows"),
+        total("corrupt").alias("corrupt_rows"),
     )
 
 
@@ -197,7 +213,7 @@ def start_dedup(
     checkpointed state store (no watermark: a copy may land at any time),
     and the Parquet file sink commits each micro-batch exactly once.
     """
-    rows = distinct_valid_rows(spark, landing_dir, layout, max_files_per_trigger)
+    rows = distinct_valid_rows(spark, landing_dir, layout, max_files_per_trigger).drop(FILE)
     writer = (
         rows.writeStream.format("parquet")
         .option("path", output_dir)
@@ -205,8 +221,7 @@ def start_dedup(
         .outputMode("append")
         .queryName(f"dedup_{layout.name}")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start_writer(writer, available_now)
 
 
 # --- running aggregates over distinct rows -----------------------------------------

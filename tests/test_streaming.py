@@ -68,3 +68,21 @@ def test_dedup_emits_each_row_once(spark):
     got = spark.read.schema(SEARCHES.struct()).parquet(out)
     assert got.count() == 2
     assert sorted(r.Destination for r in got.collect()) == ["BBB", "CCC"]
+
+
+def test_running_audit_never_counts_more_distinct_than_valid_rows(spark, tmp_path):
+    counts = {"lines": [("a", 4, 3, 1)], "distinct": [("a", 2), ("b", 5)]}
+    schemas = {"lines": f"{jobs.FILE} string, total long, valid long, corrupt long", "distinct": f"{jobs.FILE} string, new_distinct long"}
+    for name, rows in counts.items():
+        spark.createDataFrame(rows, schemas[name]).write.parquet(jobs.batch_path(f"{tmp_path}/{name}", 0))
+    # The lines of file b are not counted yet, so neither are its distinct rows.
+    assert rows_of(jobs.audit_so_far(spark, str(tmp_path))) == [(4, 1, 2, 1)]
+
+
+def test_rows_seen_before_are_kept_in_rocksdb(spark, tmp_path):
+    landing, before = str(tmp_path / "landing"), spark.conf.get(jobs.STATE_STORE, None)
+    _land(spark, landing, "s1.dat", [header(SEARCHES), line(SEARCHES, Date="2013-01-01", Origin="AAA")], 1)
+    query = jobs.start_dedup(spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    _run(query)
+    assert "rocksdbBytesCopied" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.get(jobs.STATE_STORE, None) == before
