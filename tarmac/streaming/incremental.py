@@ -11,6 +11,8 @@ collects; every batch's work runs as Spark jobs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +45,18 @@ def _record(spark: SparkSession, lines: DataFrame, source: str, state_dir: str,
     files.write.mode("append").parquet(f"{state_dir}/{LEDGER}")
 
 
-def _batches(*frames: DataFrame) -> list:
-    keys = None
-    for df in frames:
-        k = df.select("__batch").distinct()
-        keys = k if keys is None else keys.union(k)
-    return sorted(r["__batch"] for r in keys.distinct().collect())
+def _batches(*frames: DataFrame) -> list[tuple]:
+    """Each batch's key with its first and last landing, in microseconds since 1970, oldest first."""
+    landed = F.unix_micros(F.col("landed_at").cast("timestamp"))
+    spans = [df.groupBy("__batch").agg(F.min(landed).alias("first"), F.max(landed).alias("last")) for df in frames]
+    every = reduce(DataFrame.unionByName, spans).groupBy("__batch").agg(F.min("first"), F.max("last"))
+    return sorted(tuple(r) for r in every.collect())
+
+
+def _batch(lines: DataFrame, key, first: int, last: int) -> DataFrame:
+    """The lines of one batch; the bounds on ``landed_at`` let the scan skip all other row groups."""
+    landed = F.col("landed_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    return lines.where(landed & (F.col("__batch") == F.lit(key))).drop("__batch")
 
 
 def refresh_flags(
@@ -62,25 +70,25 @@ def refresh_flags(
     flagged-search table under ``state_dir`` and return the table."""
     searches = _pending(spark, search_lines, "searches", state_dir).withColumn("__batch", _batch_key(unit))
     bookings = _pending(spark, booking_lines, "bookings", state_dir).withColumn("__batch", _batch_key(unit))
-    for key in _batches(searches, bookings):
-        s_lines = searches.where(F.col("__batch") == F.lit(key)).drop("__batch")
-        b_lines = bookings.where(F.col("__batch") == F.lit(key)).drop("__batch")
+    for batch in _batches(searches, bookings):
+        s_lines = _batch(searches, *batch)
+        b_lines = _batch(bookings, *batch)
         clean = valid_rows(parse_data_lines(s_lines, SEARCHES), SEARCHES.names)
         routes = valid_rows(parse_data_lines(b_lines, BOOKINGS), ["dep_port", "arr_port"])
         merge_flags(spark, clean, routes, state_dir)
-        _record(spark, s_lines, "searches", state_dir, key)
-        _record(spark, b_lines, "bookings", state_dir, key)
+        _record(spark, s_lines, "searches", state_dir, batch[0])
+        _record(spark, b_lines, "bookings", state_dir, batch[0])
     return flagged_table(spark, state_dir)
 
 
 def refresh_legs(spark: SparkSession, booking_lines: DataFrame, state_dir: str, unit: str = "year") -> DataFrame:
     """Merge landed booking files, batch by batch, into the per-leg state."""
     bookings = _pending(spark, booking_lines, "bookings", state_dir).withColumn("__batch", _batch_key(unit))
-    for key in _batches(bookings):
-        b_lines = bookings.where(F.col("__batch") == F.lit(key)).drop("__batch")
+    for batch in _batches(bookings):
+        b_lines = _batch(bookings, *batch)
         rows = valid_rows(parse_data_lines(b_lines, BOOKINGS), BOOKINGS.names)
         merge_legs(spark, rows, BOOKINGS.names, state_dir)
-        _record(spark, b_lines, "bookings", state_dir, key)
+        _record(spark, b_lines, "bookings", state_dir, batch[0])
     return leg_state(spark, state_dir)
 
 

@@ -79,7 +79,9 @@ def merge_flags(
     once, flagged against every route known after this merge; searches
     already stored turn from 0 to 1 when a new route matches them. The table
     lives in ``table_dir/flags``, the known trimmed routes in
-    ``table_dir/routes``, both bucketed by the trimmed route.
+    ``table_dir/routes``, both bucketed by the trimmed route. A bucket is a
+    folder of files that many tasks read and write, so a popular route is not
+    the work of one task.
     """
     flags_path, routes_path = f"{table_dir}/flags", f"{table_dir}/routes"
     names = SEARCHES.names
@@ -96,9 +98,10 @@ def merge_flags(
     routes = _materialise(_anti(routes, _in_buckets(old_routes, _buckets_of(routes)), ["o", "d"]))
 
     searches = new_searches.select(*names).distinct()
-    searches = _materialise(
-        searches.withColumn(BUCKET, _bucket([trim_spaces("Origin"), trim_spaces("Destination")], buckets))
-    )
+    route = [trim_spaces("Origin"), trim_spaces("Destination")]
+    # Searches without a route match none, so they are spread over all buckets.
+    bucket = F.when(route[0].isNull() | route[1].isNull(), _bucket([F.col(n) for n in names], buckets))
+    searches = _materialise(searches.withColumn(BUCKET, bucket.otherwise(_bucket(route, buckets))))
     search_buckets = _buckets_of(searches)
     # Only the buckets the new searches fall in are read: a search and the
     # routes it can match share a bucket.
@@ -180,12 +183,12 @@ def merge_legs(
     distinct = _materialise(distinct.withColumn(BUCKET, _bucket(leg_cols, buckets)))
     if distinct.isEmpty():
         return
-    fresh = _materialise(_anti(distinct, _read(spark, rows_path), cols))
+    touched = _buckets_of(distinct)
+    fresh = _materialise(_anti(distinct, _in_buckets(_read(spark, rows_path), touched), cols))
     if not fresh.isEmpty():
         fresh.write.mode("append").partitionBy(BUCKET).parquet(rows_path)
 
-    affected = distinct.select(BUCKET).distinct()
-    rows = spark.read.parquet(rows_path).join(affected, BUCKET, "left_semi")
+    rows = _in_buckets(spark.read.parquet(rows_path), touched)
     legs = rows.groupBy(
         "rloc", trim_spaces("brd_port").alias("brd_port"), trim_spaces("off_port").alias("off_port"), BUCKET
     ).agg(

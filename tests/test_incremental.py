@@ -44,3 +44,12 @@ def test_leg_state_is_order_free_and_idempotent(spark, small_dir):
     incremental.refresh_legs(spark, late_first, state, unit="month")
     merge_legs(spark, valid_rows(parse_bookings(b_lines), BOOKINGS.names), BOOKINGS.names, state)
     assert_same_rows(rows_of(incremental.leg_state(spark, state)), expected)
+
+
+def test_a_batch_reads_only_its_landing_range(spark, mid_dir):
+    lines = read_booking_lines(spark, mid_dir).withColumn("__batch", incremental._batch_key("year"))
+    batches = incremental._batches(lines)
+    parts = [incremental._batch(lines, *b) for b in batches]
+    assert len(batches) > 1 and sum(p.count() for p in parts) == lines.count()
+    plan = parts[0]._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(landed_at), GreaterThanOrEqual(landed_at" in plan
