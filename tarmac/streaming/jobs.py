@@ -79,9 +79,8 @@ def _parsed_with_file(spark: SparkSession, landing_dir: str, layout: Layout, max
     return parse_data_lines(lines, layout, keep=[FILE])
 
 
-def _start_writer(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+def _start_writer(spark: SparkSession, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
     """Start a query that keeps its state in RocksDB; the session's own setting stays as it was."""
-    spark = SparkSession.active()
     before = spark.conf.get(STATE_STORE, None)
     spark.conf.set(STATE_STORE, ROCKSDB)
     try:
@@ -101,7 +100,7 @@ def _start(
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return _start_writer(writer, available_now)
+    return _start_writer(stream.sparkSession, writer, available_now)
 
 
 # --- ingestion ----------------------------------------------------------------
@@ -221,7 +220,7 @@ def start_dedup(
         .outputMode("append")
         .queryName(f"dedup_{layout.name}")
     )
-    return _start_writer(writer, available_now)
+    return _start_writer(spark, writer, available_now)
 
 
 # --- running aggregates over distinct rows -----------------------------------------
