@@ -1,12 +1,13 @@
 """Find passages of benchmark items in documents, also when they were edited.
 
-Runs of four words are the seeds of the search. How often each run of an
-item occurs in all documents decides which are rare enough to be worth
-following: the rarer half of each item, so that every item keeps some
-however often it was copied. A document that shares a seed with an item is
-aligned with it by the method of Smith and Waterman, which allows for
+Runs of four words are the seeds of the search. All seeds of an item are
+followed, however common they are: what an edited copy still shares may be
+just what other copies share too. A document that shares a seed with an item
+is aligned with it by the method of Smith and Waterman, which allows for
 words that were changed, left out or put in. The score is the share of the
-best possible alignment, 1 for a whole copy.
+best possible alignment, 1 for a whole copy. It is at most the share of the
+item's words that the document has anywhere, so pairs below the least score
+by that count are not aligned.
 
 Tasks filter words by a table of fixed size; what passes is joined exactly,
 so nothing depends on how large the benchmark is.
@@ -69,16 +70,6 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _seed_counts(table: np.ndarray):
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [g[_passes(g, table)] for part in slices(batch) for g in [hash_words(part["text"]).grams(SEED_WORDS)[0]]]
-            seeds, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.record_batch({"seed": seeds.view(np.int64), "times": times})
-
-    return counted
-
-
 def _seeded(table: np.ndarray):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,13 +89,20 @@ def _seeded(table: np.ndarray):
     return found
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = (np.frombuffer(x.as_py(), np.uint64) for x in batch["words"])
-        items = (np.frombuffer(x.as_py(), np.uint64) for x in batch["item"])
-        scores = [alignment(item, text) for item, text in zip(items, texts)]
-        columns = {c: batch[c] for c in ("doc_id", "document", "item_id")}
-        yield pa.record_batch(columns | {"score": pa.array(scores, pa.float64())})
+def _align(least_score: float):
+    def score(item: np.ndarray, text: np.ndarray) -> float:
+        most = np.isin(item, text).sum() / max(len(item), 1)
+        return alignment(item, text) if most >= least_score else 0.0
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (np.frombuffer(x.as_py(), np.uint64) for x in batch["words"])
+            items = (np.frombuffer(x.as_py(), np.uint64) for x in batch["item"])
+            scores = [score(item, text) for item, text in zip(items, texts)]
+            columns = {c: batch[c] for c in ("doc_id", "document", "item_id")}
+            yield pa.record_batch(columns | {"score": pa.array(scores, pa.float64())})
+
+    return aligned
 
 
 def passages(documents: DataFrame, benchmark: DataFrame, least_score: float = 0.6) -> DataFrame:
@@ -118,20 +116,14 @@ def passages(documents: DataFrame, benchmark: DataFrame, least_score: float = 0.
         .mapInArrow(_item_words, "item_id long, item binary, seeds array<long>")
         .checkpoint()
     )
-    seeds = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed"))
+    seeds = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed")).distinct()
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("document", F.xxhash64("doc_id", "text"))
 
-    times = rows.select("text").mapInArrow(_seed_counts(_filter_table(seeds)), "seed long, times long")
-    times = times.groupBy("seed").agg(F.sum("times").alias("times"))
-    seeds = seeds.join(times, "seed").checkpoint()
-    usual = seeds.groupBy("item_id").agg(F.median("times").alias("usual"))
-    seeds = seeds.join(usual, "item_id").where("times <= usual").select("item_id", "seed")
-
     found = rows.mapInArrow(_seeded(_filter_table(seeds)), "doc_id long, document long, words binary, seeds array<long>")
     found = found.checkpoint()
     pairs = found.select("document", F.explode("seeds").alias("seed")).join(seeds, "seed").select("document", "item_id").distinct()
     aligned = found.drop("seeds").join(pairs, "document").join(items.select("item_id", "item"), "item_id")
-    aligned = aligned.mapInArrow(_align, "doc_id long, document long, item_id long, score double")
+    aligned = aligned.mapInArrow(_align(least_score), "doc_id long, document long, item_id long, score double")
     return aligned.where(F.col("score") >= least_score).dropDuplicates(["document", "item_id"])
 
 

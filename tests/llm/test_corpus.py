@@ -140,6 +140,15 @@ def test_search_is_that_of_scoring_all_documents(spark, monkeypatch):
     mean, texts = sum(b.total() for b in full) / len(full), Counter(w for b in full for w in b)
     found = defaultdict(list)
     asked = spark.createDataFrame(rows[:300:20], "query_id long, text string")
+def test_exact_copies_do_not_hide_an_edited_one(spark):
+    item = [f"w{k}" for k in range(40)]
+    edited = ["changed" if k % 6 == 5 else w for k, w in enumerate(item)]
+    rows = [(1, " ".join(item)), (2, " ".join(["before", *edited, "after"])), (3, " ".join(item[:4] + ["other"] * 40))]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = contamination.passages(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7)}
+
+
     for r in search.top_documents(spark.createDataFrame(rows, SCHEMA), asked, 10).orderBy("query_id", "rank").collect():
         found[r.query_id].append((r.doc_id, round(r.score, 6)))
     idf = {w: math.log(1 + (len(full) - n + 0.5) / (n + 0.5)) for w, n in texts.items()}
