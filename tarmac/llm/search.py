@@ -8,8 +8,10 @@ bound is below the k-th best score found; what is left cannot be in the
 result. Scores use the statistics of all documents, so the best of all
 shards together are exactly the best of all documents.
 
-A query is the set of distinct words of a text. Equal scores are in the
-order of ids, null first. Texts that are null or have no words are never
+A query is the set of distinct words of a text. Scores that are equal to
+nine digits after the point are in the order of ids, null first; each shard
+puts its own in that order, so it answers with k documents at most, however
+many copies of a text it holds. Texts that are null or have no words are never
 found, and as queries they find nothing. Rows that repeat an id and text
 are found as often as they are there.
 """
@@ -20,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ from tarmac.sinks.files import checkpoint_dir
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 1 << 13
 BLOCK_DOCUMENTS = 32
+#: Scores are compared to so many digits after the point.
+DIGITS = 9
 #: Queries that a task answers; more are dealt to further tasks with the same shard.
 QUERIES_AT_ONCE = 1 << 14
 
@@ -50,6 +55,7 @@ class Shard:
         order = np.argsort(length, kind="stable")
         rank[order] = np.arange(len(order))
         self.ids = table["doc_id"].combine_chunks().take(pa.array(order))
+        self.id_order = pc.rank(self.ids, null_placement="at_start", tiebreaker="dense").to_numpy()
         length = length[order]
 
         self.words, word = np.unique(hashes, return_inverse=True)
@@ -70,7 +76,7 @@ class Shard:
         self.word_at = np.searchsorted(place[self.first] // self.blocks, np.arange(many + 1))
 
     def best(self, words: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k best documents, as places in ``ids``, and their scores; more if scores are equal."""
+        """The k best documents, as places in ``ids``, and their scores, best first."""
         found = np.searchsorted(self.words, words)
         known = found < len(self.words)
         known[known] = self.words[found[known]] == words[known]
@@ -93,8 +99,11 @@ class Shard:
             scores += np.bincount(self.document[postings], self.worth[postings] * np.repeat(weights[use], size), len(scores))
             done += step
             if len(scores) > k:
-                least = np.partition(scores, -k)[-k]
+                # Lower scores may still be equal to the k-th when rounded.
+                least = np.partition(scores, -k)[-k] - 10.0**-DIGITS
         places = np.flatnonzero((scores >= least) & (scores > 0))
+        found = scores[places]
+        places = places[np.lexsort((found, self.id_order[places], -np.round(found, DIGITS)))[:k]]
         return places, scores[places]
 
 
@@ -163,10 +172,10 @@ def top_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> Data
                 found["place"].append(places)
                 found["score"].append(scores)
         columns = {name: np.concatenate(parts) for name, parts in found.items()}
-        return pa.table({"query_id": columns["query_id"], "doc_id": shard.ids.take(pa.array(columns["place"])), "score": columns["score"]})
+        return pa.table({"query_id": columns["query_id"], "doc_id": shard.ids.take(pa.array(columns["place"])), "score": columns["score"], "order": -np.round(columns["score"], DIGITS)})
 
-    best = dealt.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(answer, "query_id long, doc_id long, score double")
-    first = F.struct((-F.round("score", 9)).alias("order"), "doc_id", "score")
+    best = dealt.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(answer, "query_id long, doc_id long, score double, order double")
+    first = F.struct("order", "doc_id", "score")
     best = best.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(first)), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("rank", "best")).select(
         "query_id", "best.doc_id", "best.score", (F.col("rank") + 1).alias("rank")

@@ -12,11 +12,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarmac.llm import bpe, contamination, language, line_runs, near_copies, prefix_tokens, pseudonyms, queries, search, toxicity, url_trust
+from tarmac.llm.words import hash_words
 
 ODD_TEXTS = [(None, "a b c"), (901, None), (902, ""), (903, "!!"), (904, "x" * 60_000), (904, "twice the same id"), (905, "same"), (905, "same")]
 SCHEMA = "doc_id long, text string"
@@ -165,6 +167,13 @@ def test_pseudonyms_keep_formats_and_links(spark):
         (2, "4111 1111 1111 1111 on 30.05.2013 from 10.0.0.255"),
         (3, "2013-02-31 300.1.1.1 version 3.0"),
         *ODD_TEXTS,
+def test_a_shard_answers_with_k_of_many_equal_documents():
+    ids = [*range(200, 0, -1), None]
+    shard = search.Shard(pa.table({"doc_id": pa.array(ids, pa.int64()), "text": ["a b c"] * 200 + ["a b c"]}), 3.0)
+    places, scores = shard.best(np.unique(hash_words(pa.array(["a b"])).hashes), np.ones(2), 5)
+    assert shard.ids.take(pa.array(places)).to_pylist() == [None, 1, 2, 3, 4] and len(set(scores)) == 1
+
+
     ]
     found = {r.doc_id: r.text for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, SCHEMA), "key").collect()}
     one, two = found[1].split(), found[2].split()
