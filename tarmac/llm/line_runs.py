@@ -14,8 +14,8 @@ global order is needed and a very frequent run is counted before it is moved.
 
 Definitions:
 
-* Lines end at a line feed. Lines without any word are not compared and
-  stay, unless their whole document goes.
+* Lines end at a line feed. Lines without any word are not compared, do not
+  end a run and stay, unless their whole document goes.
 * A run counts if it has at least ``min_words`` words. Every maximal
   repeated run of that length is found: each of its lines lies in a shortest
   run of ``min_words`` words that starts or ends within it.
@@ -29,7 +29,7 @@ All steps are Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarmac.sinks.files import checkpoint_dir
@@ -43,15 +43,18 @@ def _keyed(documents: DataFrame) -> DataFrame:
 
 
 def _repeated_lines(documents: DataFrame) -> DataFrame:
-    """The lines with words that occur at least twice: document, place ``at``, line number ``line`` and ``words``.
+    """The lines with words that occur at least twice: document, ``at``, ``place``, line number ``line`` and ``words``.
 
     ``at`` counts the lines with words only, ``place`` all lines.
     """
+
+    def line(text: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), F.xxhash64(text).alias("line"), F.regexp_count(text, F.lit(r"\S+")).alias("words"))
+
     lines = (
         _keyed(documents)
-        .select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("place", "__text"))
-        .select(*_DOCUMENT, "place", F.xxhash64("__text").alias("line"), F.regexp_count("__text", F.lit(r"\S+")).alias("words"))
-        .where("words > 0")
+        .select(*_DOCUMENT, F.posexplode(F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["words"] > 0)).alias("at", "__line"))
+        .select(*_DOCUMENT, "at", "__line.*")
     )
     checkpoint_dir(documents.sparkSession)
     lines = lines.checkpoint()
@@ -61,23 +64,23 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
 
 def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """The lines that lie in a later copy of a run of at least ``min_words`` words: document and ``place``."""
-    in_document = Window.partitionBy(*_DOCUMENT).orderBy("place")
-    lines = _repeated_lines(documents).withColumn("__before", F.lag("place").over(in_document))
-    # Rows of the same document repeat its lines; a gap between places ends a run.
-    lines = lines.where("__before is null or __before < place")
-    lines = lines.withColumn("__run", F.sum(F.when(F.col("__before") == F.col("place") - 1, 0).otherwise(1)).over(in_document))
+    in_document = Window.partitionBy(*_DOCUMENT).orderBy("at")
+    lines = _repeated_lines(documents).withColumn("__before", F.lag("at").over(in_document))
+    # Rows of the same document repeat its lines; a gap between lines with words ends a run.
+    lines = lines.where("__before is null or __before < at")
+    lines = lines.withColumn("__run", F.sum(F.when(F.col("__before") == F.col("at") - 1, 0).otherwise(1)).over(in_document))
     # Where each line starts and ends in its stretch of repeated lines, in words.
     stretch = Window.partitionBy(*_DOCUMENT, "__run")
-    lines = lines.withColumn("__end", F.sum("words").over(stretch.orderBy("place")))
+    lines = lines.withColumn("__end", F.sum("words").over(stretch.orderBy("at")))
     lines = lines.withColumn("__start", F.col("__end") - F.col("words"))
 
     names, back, doublings = ["line"], ["line"], min_words.bit_length()
     for k in range(1, doublings):
-        ahead = F.lead(names[-1], 2 ** (k - 1)).over(stretch.orderBy("place"))
+        ahead = F.lead(names[-1], 2 ** (k - 1)).over(stretch.orderBy("at"))
         lines = lines.withColumn(f"__name{k}", F.xxhash64(names[-1], ahead))
         names.append(f"__name{k}")
     for k in range(1, doublings):
-        lines = lines.withColumn(f"__back{k}", F.lag(names[k], 2**k - 1).over(stretch.orderBy("place")))
+        lines = lines.withColumn(f"__back{k}", F.lag(names[k], 2**k - 1).over(stretch.orderBy("at")))
         back.append(f"__back{k}")
 
     def name(count: Column, first: Column, last: Column) -> Column:
@@ -89,17 +92,20 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     forward = stretch.orderBy("__start").rangeBetween(0, min_words - 1)
     backward = stretch.orderBy("__end").rangeBetween(1 - min_words, 0)
     ahead, behind = F.count(F.lit(1)).over(forward), F.count(F.lit(1)).over(backward)
+
+    def run(frame: WindowSpec, name: Column) -> Column:
+        return F.when(F.sum("words").over(frame) >= min_words, F.struct(F.collect_list("place").over(frame).alias("places"), name.alias("name")))
+
     lines = lines.select(
         *_DOCUMENT,
-        "place",
-        F.when(F.sum("words").over(forward) >= min_words, F.struct(F.col("place").alias("first"), ahead.alias("count"), name(ahead, F.col("__names"), F.last("__backs").over(forward)).alias("name"))).alias("__ahead"),
-        F.when(F.sum("words").over(backward) >= min_words, F.struct((F.col("place") - behind + 1).cast("int").alias("first"), behind.alias("count"), name(behind, F.first("__names").over(backward), F.col("__backs")).alias("name"))).alias("__behind"),
+        run(forward, name(ahead, F.col("__names"), F.last("__backs").over(forward))).alias("__ahead"),
+        run(backward, name(behind, F.first("__names").over(backward), F.col("__backs"))).alias("__behind"),
     )
     runs = lines.select(*_DOCUMENT, F.explode(F.array_distinct(F.array_compact(F.array("__ahead", "__behind")))).alias("run"))
-    runs = runs.select(*_DOCUMENT, "run.*").checkpoint()
+    runs = runs.select(*_DOCUMENT, F.col("run.places")[0].alias("first"), "run.*").checkpoint()
     first = runs.groupBy("name").agg(F.min(F.struct(*_DOCUMENT, "first")).alias("original"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     copies = runs.join(first, "name").where(F.struct(*_DOCUMENT, "first") > F.col("original"))
-    return copies.select(*_DOCUMENT, F.explode(F.sequence("first", (F.col("first") + F.col("count") - 1).cast("int"))).alias("place"))
+    return copies.select(*_DOCUMENT, F.explode("places").alias("place"))
 
 
 def without_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:

@@ -96,15 +96,15 @@ def test_repeated_runs_are_those_of_all_pairs(spark):
     for _ in range(3):
         pool = ["", *(" ".join(pick.choice("abcdefgh") for _ in range(pick.randint(1, 4))) for _ in range(6))]
         rows = [(k, "\n".join(pick.choice(pool) for _ in range(pick.randint(1, 14)))) for k in range(12)]
-        lines = {k: t.split("\n") for k, t in rows}
+        lines = {k: [(n, line) for n, line in enumerate(t.split("\n")) if line] for k, t in rows}
         places = [(k, n) for k in lines for n in range(len(lines[k]))]
         want = set()
         for late, (a, i) in enumerate(places):
             for b, j in places[:late]:
                 n = size = 0
-                while i + n < len(lines[a]) and j + n < len(lines[b]) and lines[a][i + n] == lines[b][j + n] != "":
-                    size, n = size + len(lines[a][i + n].split()), n + 1
-                want |= {(a, i + k) for k in range(n)} if size >= 6 else set()
+                while i + n < len(lines[a]) and j + n < len(lines[b]) and lines[a][i + n][1] == lines[b][j + n][1]:
+                    size, n = size + len(lines[a][i + n][1].split()), n + 1
+                want |= {(a, lines[a][i + k][0]) for k in range(n)} if size >= 6 else set()
         found = line_runs.repeated_runs(spark.createDataFrame(rows + rows[:2], SCHEMA), 6).collect()
         assert {(r["__id"], r["place"]) for r in found} == want
 
@@ -119,6 +119,13 @@ def test_line_runs_keep_every_row_and_column(spark):
     assert texts == {1: f"first\n{passage}", 2: "last", 3: ""}
 
 
+def test_blank_lines_do_not_end_a_run(spark):
+    one, two = (" ".join(f"{p}{k}" for k in range(30)) for p in "vw")
+    rows = [(1, f"{one}\n\n{two}"), (2, f"{one}\n\n{two}\nlast"), (3, f"first\n{one}\n{two}"), (4, f"{one}\nlast")]
+    out = line_runs.without_repeated_runs(spark.createDataFrame(rows, SCHEMA))
+    assert {r.doc_id: r.text for r in out.collect()} == {1: rows[0][1], 2: "\nlast", 3: "first", 4: rows[3][1]}
+
+
 def test_edited_passages_are_found_and_others_are_not(spark):
     pick = random.Random(2)
     text = lambda n: [f"w{int(pick.random() ** 2 * 3000)}" for _ in range(n)]
@@ -133,15 +140,6 @@ def test_edited_passages_are_found_and_others_are_not(spark):
     assert contamination.without_passages(df, benchmark).count() == 100 + len(ODD_TEXTS)
 
 
-def test_search_is_that_of_scoring_all_documents(spark, monkeypatch):
-    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 90)
-    pick = random.Random(4)
-    rows = [(k, " ".join(f"w{int(pick.random() ** 3 * 500)}" for _ in range(pick.randint(1, 150)))) for k in range(300)] + ODD_TEXTS
-    bags = [(i, Counter(words(t))) for i, t in rows]
-    full = [b for _, b in bags if b]
-    mean, texts = sum(b.total() for b in full) / len(full), Counter(w for b in full for w in b)
-    found = defaultdict(list)
-    asked = spark.createDataFrame(rows[:300:20], "query_id long, text string")
 def test_exact_copies_do_not_hide_an_edited_one(spark):
     item = [f"w{k}" for k in range(40)]
     edited = ["changed" if k % 6 == 5 else w for k, w in enumerate(item)]
@@ -151,6 +149,15 @@ def test_exact_copies_do_not_hide_an_edited_one(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7)}
 
 
+def test_search_is_that_of_scoring_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 90)
+    pick = random.Random(4)
+    rows = [(k, " ".join(f"w{int(pick.random() ** 3 * 500)}" for _ in range(pick.randint(1, 150)))) for k in range(300)] + ODD_TEXTS
+    bags = [(i, Counter(words(t))) for i, t in rows]
+    full = [b for _, b in bags if b]
+    mean, texts = sum(b.total() for b in full) / len(full), Counter(w for b in full for w in b)
+    found = defaultdict(list)
+    asked = spark.createDataFrame(rows[:300:20], "query_id long, text string")
     for r in search.top_documents(spark.createDataFrame(rows, SCHEMA), asked, 10).orderBy("query_id", "rank").collect():
         found[r.query_id].append((r.doc_id, round(r.score, 6)))
     idf = {w: math.log(1 + (len(full) - n + 0.5) / (n + 0.5)) for w, n in texts.items()}
@@ -160,13 +167,6 @@ def test_exact_copies_do_not_hide_an_edited_one(spark):
         assert found[query] == [(None if i == -1 else i, pytest.approx(-s, abs=2e-6)) for s, i in best]
 
 
-def test_pseudonyms_keep_formats_and_links(spark):
-    luhn = lambda s: sum(sum(divmod(int(c) * (1 + k % 2), 10)) for k, c in enumerate(reversed(s))) % 10 == 0
-    rows = [
-        (1, "4111111111111111 on 2013-05-30, ann.b1@mail.example.com, +1 (017) 555-7713"),
-        (2, "4111 1111 1111 1111 on 30.05.2013 from 10.0.0.255"),
-        (3, "2013-02-31 300.1.1.1 version 3.0"),
-        *ODD_TEXTS,
 def test_a_shard_answers_with_k_of_many_equal_documents():
     ids = [*range(200, 0, -1), None]
     shard = search.Shard(pa.table({"doc_id": pa.array(ids, pa.int64()), "text": ["a b c"] * 200 + ["a b c"]}), 3.0)
@@ -174,6 +174,13 @@ def test_a_shard_answers_with_k_of_many_equal_documents():
     assert shard.ids.take(pa.array(places)).to_pylist() == [None, 1, 2, 3, 4] and len(set(scores)) == 1
 
 
+def test_pseudonyms_keep_formats_and_links(spark):
+    luhn = lambda s: sum(sum(divmod(int(c) * (1 + k % 2), 10)) for k, c in enumerate(reversed(s))) % 10 == 0
+    rows = [
+        (1, "4111111111111111 on 2013-05-30, ann.b1@mail.example.com, +1 (017) 555-7713"),
+        (2, "4111 1111 1111 1111 on 30.05.2013 from 10.0.0.255"),
+        (3, "2013-02-31 300.1.1.1 version 3.0"),
+        *ODD_TEXTS,
     ]
     found = {r.doc_id: r.text for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, SCHEMA), "key").collect()}
     one, two = found[1].split(), found[2].split()
