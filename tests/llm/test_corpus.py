@@ -234,6 +234,37 @@ def test_toxic_texts_score_higher(spark):
     assert toxicity.score(odd, model).where("score between 0 and 1").count() == len(ODD_TEXTS)
 
 
+def test_words_with_similar_hashes_are_told_apart(spark):
+    names = np.array([f"w{k}" for k in range(2_000_000)])
+    top = lambda texts: hash_words(pa.array(texts)).hashes >> np.uint64(46)
+    like = names[top(names) == top(["vile"])][0]
+    pick = random.Random(9)
+    rows = []
+    for k in range(1200):
+        text = [f"v{pick.randrange(300)}" for _ in range(30)]
+        rows.append((k, " ".join([*text, "the", "vile" if k % 6 == 0 else str(like)]), int(k % 6 == 0)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(df.where("doc_id < 900"), F.col("doc_id") % 5 == 1)
+    scores = {r.doc_id: r.score for r in toxicity.score(df, model).collect()}
+    assert np.mean([(scores[k] >= 0.5) == (k % 6 == 0) for k in range(900, 1200)]) > 0.97
+
+
+def test_rare_toxic_words_count_in_a_large_vocabulary(spark):
+    pick = random.Random(8)
+    rows = []
+    for k in range(6000):
+        text = [f"w{pick.randrange(2_000_000)}" for _ in range(200)]
+        if k % 6 == 0:
+            text[::50] = [f"vile{pick.randrange(40)}" for _ in text[::50]]
+        rows.append((k, " ".join(text), int(k % 6 == 0)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(8)
+    model = toxicity.fit(df.where("doc_id < 5000"), F.col("doc_id") % 5 == 1)
+    late = df.where("doc_id >= 5000")
+    scores = {r.doc_id: r.score for r in toxicity.score(late, model).collect()}
+    assert np.mean([(scores[k] >= 0.5) == (k % 6 == 0) for k in range(5000, 6000)]) > 0.99
+    assert {r.doc_id for r in toxicity.without_toxic(late, model).collect()} == {k for k, x in scores.items() if x < 0.5}
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
