@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, contamination, language, line_runs, near_copies, prefix_tokens, pseudonyms, search, toxicity, url_trust
+from tarmac.llm import (
+    bpe,
+    contamination,
+    fill_in_middle,
+    language,
+    line_runs,
+    min_max_copies,
+    near_copies,
+    prefix_tokens,
+    pseudonyms,
+    search,
+    toxicity,
+    url_trust,
+    whitening,
+)
 
 #: Where pages are allowed or blocked, with subdomains and all paths that begin so.
 URL_RULES = {
@@ -112,3 +126,18 @@ def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> Da
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by rule or by its host's links."""
     return url_trust.judge(_table(spark, source_dir, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The component of texts at least 85% alike that each document is in, and whether it stands for it."""
+    return min_max_copies.near_copies(_table(spark, source_dir, "documents"), n=5, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on its 16 main components, each scaled to a variance of one."""
+    return whitening.whitened(_table(spark, source_dir, "embeddings"), components=16)
+
+
+def fill_in_middle_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document is cut for fill-in-the-middle training; digests stand for the training text and its original."""
+    return fill_in_middle.digests(fill_in_middle.store(_table(spark, source_dir, "documents")))

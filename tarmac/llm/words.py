@@ -8,7 +8,7 @@ share a hash with a probability of about 2^-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +17,11 @@ import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about so many bytes, which bounds the memory of a task.
 SLICE_BYTES = 1 << 20
+#: Bytes that are hashed at once.
+BLOCK_BYTES = 1 << 17
 
-_WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+#: Bytes of ASCII letters and digits and of all other characters beyond ASCII.
+WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -27,7 +30,7 @@ def power(direction: str, n: int) -> np.ndarray:
     """The first n powers of the hash's base, or of its inverse modulo 2^64."""
     if len(_powers[direction]) < n:
         base = _BASE if direction == "up" else pow(_BASE, -1, 1 << 64)
-        steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
+        steps = np.full(max(n, BLOCK_BYTES), base, np.uint64)
         steps[0] = 1
         _powers[direction] = np.cumprod(steps)
     return _powers[direction][:n]
@@ -80,19 +83,40 @@ class Words:
         return mix(rolled[inside]), at
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash the words of each text; a null text has none."""
-    data, at = utf8_bytes(pc.utf8_lower(texts))
-    inside, cut = _WORD_BYTE[data], np.zeros(len(data) + 1, bool)
-    cut[at] = True
-    first, last = cut[:-1].copy(), cut[1:].copy()
-    first[1:] |= ~inside[:-1]
-    last[:-1] |= ~inside[1:]
-    begin, end = np.flatnonzero(inside & first), np.flatnonzero(inside & last) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * power("up", len(data)), out=sums[1:])
-    hashes = mix((sums[end] - sums[begin]) * power("down", len(data) + 1)[begin])
-    return Words(hashes, np.searchsorted(begin, at))
+def hash_words(texts: pa.Array, word_byte: np.ndarray = WORD_BYTE, lower: Callable[[pa.Array], pa.Array] = pc.utf8_lower) -> Words:
+    """Hash the words of each text; a null text has none.
+
+    ``word_byte`` says which of the 256 bytes belong to words. The bytes are
+    worked on in blocks, so besides the text itself memory is taken by its
+    words only, however long it is.
+    """
+    data, at = utf8_bytes(lower(texts))
+    up, down = power("up", BLOCK_BYTES), power("down", BLOCK_BYTES)
+    begins, shifts, totals = [], [], {"begin": [], "end": []}
+    total, scale, back, before = 0, 1, 1, False
+    for start in range(0, len(data), BLOCK_BYTES):
+        block = data[start : start + BLOCK_BYTES]
+        inside = np.concatenate([[before], word_byte[block]])
+        cut = np.zeros(len(block), bool)
+        cut[at[np.searchsorted(at, start) : np.searchsorted(at, start + len(block))] - start] = True
+        begin = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
+        end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+        # Sums of all bytes times powers of the base, up to each place; a word is the difference of two.
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum((block + np.uint64(1)) * up[: len(block)], out=sums[1:])
+        sums = sums * np.uint64(scale) + np.uint64(total)
+        begins.append(begin + start)
+        shifts.append(down[begin] * np.uint64(back))
+        totals["begin"].append(sums[begin])
+        totals["end"].append(sums[end])
+        total, before = int(sums[-1]), bool(inside[-1])
+        scale, back = (f * pow(_BASE, e * len(block), 1 << 64) % (1 << 64) for f, e in ((scale, 1), (back, -1)))
+    if not begins:
+        return Words(np.zeros(0, np.uint64), np.zeros(len(at), np.int64))
+    if before:
+        totals["end"].append(np.array([total], np.uint64))
+    hashes = mix((np.concatenate(totals["end"]) - np.concatenate(totals["begin"])) * np.concatenate(shifts))
+    return Words(hashes, np.searchsorted(np.concatenate(begins), at))
 
 
 def sums_by_text(values: np.ndarray, at: np.ndarray) -> np.ndarray:
