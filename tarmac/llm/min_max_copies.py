@@ -272,7 +272,8 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 85) -> DataFram
         F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("key")).alias("members"), F.min("key").alias("hub")
     )
     buckets = buckets.where("size > 1").groupBy("size", "members", "hub").agg(F.min("of").alias("of"), F.count(F.lit(1)).alias("times"))
-    members = checkpointed(look_up(bucketed, checkpointed(buckets.drop("members")), "of", total * BANDS))
+    # A text is in a bucket of each band, so not even a bucket with all texts holds a large share of these rows.
+    members = checkpointed(bucketed.join(buckets.drop("members"), "of"))
     compared = members.join(texts.select("key", "data"), "key").withColumns(
         {"marked": F.col("key") == F.col("hub"), "blocks": F.ceil(F.col("size") / SIGNATURES_AT_ONCE)}
     )

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KINDS = {
-    "mail": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "mail": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
     "secret": r"(?<!\w)[0-9A-Fa-f]{32,}+(?!\w)",
     "account": r"(?<!\w)(?:[0-9]{13,19}+|[0-9]{4}(?:[ -][0-9]{4}){3})(?!\w)",
     "date": r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1[0-9]{4})(?![\w/-])",

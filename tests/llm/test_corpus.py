@@ -193,6 +193,12 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert days.distinct().count() == 27 * 5411
 
 
+def test_pseudonyms_of_very_long_mail_addresses(spark):
+    text = "ann@" + "mail." * 200_000 + "com"
+    found = pseudonyms.pseudonymise(spark.createDataFrame([(1, text)], SCHEMA), "key").first()
+    assert found.found == 1 and found.text.endswith(text[3:]) and not found.text.startswith("ann")
+
+
 def test_links_spread_trust_and_distrust(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
     rows = [
