@@ -71,8 +71,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export written by :func:`write_csv` with its column types."""
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    """Read an export written by :func:`write_csv` with its column types.
+
+    Records end at line feeds only, so a carriage return within a value, as
+    feeds with Windows line ends have it in their last field, stays there.
+    Empty strings, written as ``""``, stay apart from NULL.
+    """
+    reader = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("lineSep", "\n")
+    # An empty field is read as this value first; a line feed is the one value that no field can have.
+    reader = reader.option("nullValue", "\n")
+    return reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 
 from tarmac.schemas import LINE_COLUMNS
 
-# The CSV reader needs a separator; lines that hold this character are taken
-# from the record the reader keeps of lines with too many fields.
-_SEPARATOR = "\u0001"
-
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored line table (columns src_file, line_no, line, landed_at)."""
@@ -63,33 +59,25 @@ def read_airports(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
     """Read raw landed text files as lines, without their header lines.
 
-    The CSV reader splits files across tasks and drops the first line of each
-    file; quoting is off, and every line comes back whole as one string. A line
-    ends at a line feed. Line numbers are not known for raw files, so ``line_no`` is NULL (never 1, so no line is taken for a header again);
-    ``src_file`` and ``landed_at`` come from the file's metadata. Lines of
-    nothing but spaces and control characters are skipped as blank.
+    A line ends at a line feed and comes back whole, whatever other
+    characters it holds. Large files are split across tasks. The header is
+    the first line of a file's first split, also if it is blank; which row
+    that is comes from a second, narrow scan with one row for each file.
+    Line numbers are not known for raw files, so ``line_no`` is NULL (never
+    1, so no line is taken for a header again); ``src_file`` and
+    ``landed_at`` come from the file's metadata.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", _SEPARATOR)
-        .option("lineSep", "\n")
-        .option("quote", "")
-        .option("escape", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "whole")
-        .schema("line string, whole string")
-        .csv(path)
-    )
-    return raw.select(
+    # Ids rise in the order of lines within a split, and both scans split the files alike.
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("src_file"),
         F.lit(None).cast("int").alias("line_no"),
-        F.coalesce("whole", "line", F.lit("")).alias("line"),
+        F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("__start"),
+        F.monotonically_increasing_id().alias("__at"),
     )
+    headers = raw.groupBy("src_file").agg(F.min(F.when(F.col("__start") == 0, F.col("__at"))).alias("__at"))
+    return raw.join(headers.select("__at"), "__at", "left_anti").select(*LINE_COLUMNS)
 
 
 def is_data_line(line_no: str = "line_no", line: str = "line") -> "F.Column":

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.plans import travel
+from tarmac.sinks.files import read_csv_export, write_csv
+from tarmac.sources.lines import data_lines, read_landed_text
 from tests.conftest import assert_same_rows, rows_of
 from tests.fixtures import booking_lines, line_table, search_lines, write_landing
 
@@ -45,3 +50,29 @@ def test_analysis_writes_corrupt_lines_ranking_and_flags(spark, folders, tmp_pat
 def test_a_feed_that_is_nowhere_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         travel.audit_bookings(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("split", ["128m", "64"])
+def test_raw_lines_come_back_unchanged(spark, tmp_path, split):
+    """Blank headers, tabs, control characters and Windows line ends, also in files that are split across tasks."""
+    lines = ["\t\t", "\x00^b", "\x01", "a^b\r", " c ^\td", '"x', "\\", "é" * 100, "header", *(f"{k}^{k}" for k in range(60))]
+    files = {"blank": ["", *lines], "spaces": ["   ", *lines], "header": ["header", *lines], "only": ["header"], "long": ["h" * 500, *lines], "empty": []}
+    for name, content in files.items():
+        (tmp_path / f"{name}.dat").write_bytes("".join(f"{line}\n" for line in content).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        read = read_landed_text(spark, str(tmp_path))
+        found = Counter((r.src_file.rsplit("/", 1)[1], r.line) for r in read.collect())
+        assert (read.rdd.getNumPartitions() > 6) == (split == "64")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == Counter((f"{name}.dat", line) for name, content in files.items() for line in content[1:])
+    assert data_lines(read).where(F.col("line").isin("\t\t", "\x01")).count() == 8
+
+
+def test_export_with_carriage_returns_reads_back_equal(spark, tmp_path):
+    rows = [("a\r", 1), ("b\rc", 2), (" d\t", 3), ('"e,\r', 4), ("", 5), (None, 6), ("\r", 7), ("plain", None)]
+    df = spark.createDataFrame(rows, "oid string, n int")
+    write_csv(df, str(tmp_path / "out"))
+    assert_same_rows(rows_of(read_csv_export(spark, str(tmp_path / "out"), df.schema)), rows)
