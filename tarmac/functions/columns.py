@@ -15,6 +15,7 @@ _STAMP_EXACT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _TIME_TEXT = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _STAMP_FORMAT = "yyyy-MM-dd HH:mm:ssX"
+EARTH_RADIUS_KM = 6371
 
 
 def col_of(c: str | Column) -> Column:
@@ -118,3 +119,10 @@ def flag(cond: Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, NULL when den is NULL or not positive."""
     return F.when(den > 0, num.cast("double") / den.cast("double"))
+
+
+def great_circle_km(from_lat: str, from_lon: str, to_lat: str, to_lon: str) -> Column:
+    """The distance of two places on the Earth taken as a sphere, in whole kilometres."""
+    half = lambda a, b: F.pow(F.sin((F.radians(b) - F.radians(a)) / 2), 2)
+    chord = half(from_lat, to_lat) + F.cos(F.radians(from_lat)) * F.cos(F.radians(to_lat)) * half(from_lon, to_lon)
+    return F.round(2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))).cast("long")

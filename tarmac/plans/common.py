@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import trim_spaces
 from tarmac.operators.quality import valid_rows
 from tarmac.schemas import BOOKINGS, SEARCHES, Layout
-from tarmac.sources.lines import read_booking_lines, read_search_lines
+from tarmac.sources.lines import read_airports, read_booking_lines, read_search_lines
 from tarmac.sources.parse import parse_data_lines
 
 
@@ -64,3 +64,8 @@ def trimmed_legs(spark: SparkSession, source_dir: str) -> DataFrame:
     return routes.where(
         F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != "") & (F.col("dst") != "")
     ).distinct()
+
+
+def located_airports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known airports with real coordinates."""
+    return read_airports(spark, source_dir).where("latitude between -90 and 90 and longitude between -180 and 180")

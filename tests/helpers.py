@@ -11,6 +11,7 @@ PLAN_MODULES = [
     "tarmac.plans.routes",
     "tarmac.plans.feeds",
     "tarmac.plans.journeys",
+    "tarmac.plans.demand",
     "tarmac.plans.network",
     "tarmac.plans.estimates",
     "tarmac.plans.models",
