@@ -195,9 +195,9 @@ def destination_recommendations(
     if counts.isEmpty():
         return spark.createDataFrame([], "OfficeID string, rank int, destination string, score double")
     names = StringIndexer(inputCols=["OfficeID", "destination"], outputCols=["office", "place"]).fit(counts)
-    numbered = names.transform(counts).withColumn("weight", F.log1p("searches"))
-    als = ALS(userCol="office", itemCol="place", ratingCol="weight", implicitPrefs=True, rank=12, alpha=4.0, regParam=0.1, maxIter=10, seed=seed)
-    model = als.fit(numbered)
+    # Most offices search little, so their lists lean on what all offices search unless much speaks against it.
+    als = ALS(userCol="office", itemCol="place", ratingCol="searches", implicitPrefs=True, rank=8, alpha=1.0, regParam=1.0, maxIter=8, seed=seed)
+    model = als.fit(names.transform(counts))
     lists = model.recommendForAllUsers(count).select("office", F.posexplode("recommendations").alias("place", "found"))
     offices, places = (
         spark.createDataFrame(list(enumerate(labels)), f"{number} int, {name} string")

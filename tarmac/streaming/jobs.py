@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tarmac.functions.columns import trim_spaces, utc_moment
+from tarmac.functions.columns import date_value, trim_spaces, utc_date, utc_moment
 from tarmac.operators.ranking import top_k_with_ties, window_total
 from tarmac.operators.quality import valid_rows
 from tarmac.schemas import BOOKINGS, LINE_SCHEMA, SEARCHES, Layout
@@ -345,3 +345,125 @@ def start_flag_stream(
         merge_flags(batch.sparkSession, clean, routes, table_dir)
 
     return _start(both, handle, checkpoint, available_now, "flag_searches")
+
+
+# --- searches that led to a booking ------------------------------------------------
+
+_SEARCH = ["OfficeID", "origin", "destination", "searched_at"]
+_CONVERSION = "OfficeID string, origin string, destination string, searched_at timestamp, booked_on date, rloc string"
+
+
+def _earliest_booking(matches: DataFrame) -> DataFrame:
+    """One row for each search: its earliest booking day, and the smallest record locator known for that day."""
+    first = F.min(F.struct("booked_on", F.col("rloc").isNull().alias("unknown"), "rloc"))
+    return matches.groupBy(*_SEARCH).agg(first.alias("first")).select(*_SEARCH, "first.booked_on", "first.rloc")
+
+
+def start_search_conversion(
+    spark: SparkSession,
+    search_landing: str,
+    booking_landing: str,
+    output_dir: str,
+    checkpoint: str,
+    booking_days: int = 30,
+    landing_days: int = 120,
+    late: str = "0 seconds",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Join searches with the bookings that their own office made on the route, while both feeds land.
+
+    A booking counts up to ``booking_days`` after the search, and if the two
+    landed at most ``landing_days`` apart, whichever came first. Beyond that
+    the join forgets a line, so its state holds that many days of either feed
+    and not their history. ``late`` is how far files may land out of order.
+    """
+    searches = parse_data_lines(
+        line_stream(spark, search_landing).withWatermark("landed_at", late), SEARCHES, ["landed_at"], ["OfficeID", "Origin", "Destination", "Date", "Time"]
+    )
+    searches = searches.where(F.col(IS_VALID)).select(
+        F.col("landed_at").alias("search_landed"),
+        "OfficeID",
+        trim_spaces("Origin").alias("origin"),
+        trim_spaces("Destination").alias("destination"),
+        date_value("Date").alias("searched_on"),
+        utc_moment("Date", "Time").alias("searched_at"),
+    )
+    wanted = ["pos_oid", "dep_port", "arr_port", "act_date", "pax", "rloc"]
+    bookings = parse_data_lines(line_stream(spark, booking_landing).withWatermark("landed_at", late), BOOKINGS, ["landed_at"], wanted)
+    bookings = bookings.where(F.col(IS_VALID) & (F.col("pax") > 0)).select(
+        F.col("landed_at").alias("booking_landed"),
+        "pos_oid",
+        trim_spaces("dep_port").alias("dep_port"),
+        trim_spaces("arr_port").alias("arr_port"),
+        utc_date("act_date").alias("booked_on"),
+        "rloc",
+    )
+    matches = searches.where("searched_at is not null").join(
+        bookings,
+        F.expr(
+            f"""OfficeID = pos_oid and origin = dep_port and destination = arr_port
+            and booked_on between searched_on and date_add(searched_on, {booking_days})
+            and booking_landed between search_landed - interval {landing_days} days and search_landed + interval {landing_days} days"""
+        ),
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _earliest_booking(batch).write.mode("overwrite").parquet(batch_path(output_dir, batch_id))
+
+    return _start(matches, handle, checkpoint, available_now, "search_conversion")
+
+
+def conversions_so_far(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Searches that led to a booking; an earlier booking that landed later has replaced a later one."""
+    return _earliest_booking(read_batches(spark, output_dir, _CONVERSION))
+
+
+# --- offices that stop searching -----------------------------------------------------
+
+
+def start_silence_watch(
+    spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str, days: int = 30, available_now: bool = True
+) -> StreamingQuery:
+    """Note when each office's searches last landed, and every gap of more than ``days`` between two landings.
+
+    A micro-batch needs only the last landing of each office from the one
+    before, so the state has one row per office. Files must land in order.
+    """
+    lines = line_stream(spark, landing_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_data_lines(batch, SEARCHES, ["landed_at"], ["OfficeID"])
+        landed = parsed.where(F.col(IS_VALID) & F.col("OfficeID").isNotNull()).select("OfficeID", "landed_at")
+        # The row without an office tells when anything last landed.
+        clock = batch.agg(F.max("landed_at").alias("landed_at")).select(F.lit(None).cast("string").alias("OfficeID"), "landed_at")
+        landed = landed.unionByName(clock).where("landed_at is not null").unionByName(_last_landings(spark, state_dir, batch_id)).distinct()
+        following = F.lead("landed_at").over(Window.partitionBy("OfficeID").orderBy("landed_at"))
+        gaps = landed.withColumn("resumed_at", following).where(
+            F.col("OfficeID").isNotNull() & (F.col("resumed_at") > F.col("landed_at") + F.make_dt_interval(F.lit(days)))
+        )
+        gaps.withColumnRenamed("landed_at", "silent_since").write.mode("overwrite").parquet(batch_path(f"{state_dir}/gaps", batch_id))
+        latest = landed.groupBy("OfficeID").agg(F.max("landed_at").alias("landed_at"))
+        latest.write.mode("overwrite").parquet(batch_path(f"{state_dir}/latest", batch_id))
+
+    return _start(lines, handle, checkpoint, available_now, "silent_offices")
+
+
+def _last_landings(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """The last landing of each office as of the latest micro-batch, or the latest one before the given."""
+    stored = read_if_there(spark, f"{state_dir}/latest")
+    if stored is not None and before is not None:
+        stored = stored.where(F.col(BATCH) < before)
+    newest = None if stored is None else stored.agg(F.max(BATCH)).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], "OfficeID string, landed_at timestamp")
+    return stored.where(F.col(BATCH) == newest).drop(BATCH)
+
+
+def silences_so_far(spark: SparkSession, state_dir: str, days: int = 30) -> DataFrame:
+    """Each silence of an office; ``resumed_at`` is NULL while it lasts."""
+    gaps = read_batches(spark, f"{state_dir}/gaps", "OfficeID string, silent_since timestamp, resumed_at timestamp")
+    latest = _last_landings(spark, state_dir)
+    clock = latest.where("OfficeID is null").select(F.col("landed_at").alias("now"))
+    quiet = latest.where("OfficeID is not null").join(clock, F.col("now") > F.col("landed_at") + F.make_dt_interval(F.lit(days)))
+    still = quiet.select("OfficeID", F.col("landed_at").alias("silent_since"), F.lit(None).cast("timestamp").alias("resumed_at"))
+    return gaps.select("OfficeID", "silent_since", "resumed_at").unionByName(still)
