@@ -86,3 +86,49 @@ def test_rows_seen_before_are_kept_in_rocksdb(spark, tmp_path):
     _run(query)
     assert "rocksdbBytesCopied" in query.lastProgress["stateOperators"][0]["customMetrics"]
     assert spark.conf.get(jobs.STATE_STORE, None) == before
+
+
+def test_searches_are_joined_with_bookings_that_land_before_or_after(spark, tmp_path):
+    root = str(tmp_path)
+    search = lambda day, **fields: line(SEARCHES, Date=day, Time="10:00:00", **{"OfficeID": "o1", "Origin": "AAA ", "Destination": "BBB", **fields})
+    booking = lambda day, rloc, **fields: line(
+        BOOKINGS, act_date=day, rloc=rloc, **{"pax": "1", "pos_oid": "o1", "dep_port": "AAA", "arr_port": " BBB", **fields}
+    )
+
+    def land(step, searches, bookings, stamp):
+        for folder, lines, layout in (("searches", searches, SEARCHES), ("bookings", bookings, BOOKINGS)):
+            rows = [(f"{folder}{step}", i + 1, text, stamp) for i, text in enumerate([header(layout), *lines])]
+            spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{folder}")
+        _run(jobs.start_search_conversion(spark, f"{root}/searches", f"{root}/bookings", f"{root}/out", f"{root}/checkpoint"))
+        return {(r.OfficeID, r.searched_at.day, str(r.booked_on), r.rloc) for r in jobs.conversions_so_far(spark, f"{root}/out").collect()}
+
+    first = [search("2013-01-05"), search("2013-01-05"), search("2013-01-20"), search("2013-01-06", OfficeID="o2"), search("2013-01-07", Origin="CCC")]
+    assert land(1, first, [booking("2013-01-10", "R2"), booking("2013-01-04", "R0"), booking("2013-01-10", "R3", pax="-1")], dt.datetime(2013, 2, 1)) == {
+        ("o1", 5, "2013-01-10", "R2")
+    }
+    # An earlier booking and a smaller locator land later, as does a booking of the other search.
+    later = [booking("2013-01-07", ""), booking("2013-01-07", "R9"), booking("2013-02-19 23:00:00", "R8"), booking("2013-02-20", "R7")]
+    found = {("o1", 5, "2013-01-07", "R9"), ("o1", 20, "2013-02-19", "R8")}
+    assert land(2, [], later, dt.datetime(2013, 5, 1)) == found
+    # More than 120 days after the searches landed, nothing changes them.
+    assert land(3, [search("2013-06-01")], [booking("2013-01-05", "R1")], dt.datetime(2013, 6, 20)) == found
+
+
+def test_silent_offices_are_reported_before_and_after_they_return(spark, tmp_path):
+    root = str(tmp_path)
+
+    def land(step, day, offices, watch=True):
+        stamp = dt.datetime(2013, 1, 1) + dt.timedelta(days=day)
+        texts = [header(SEARCHES), *(line(SEARCHES, Date="2013-01-01", Time="10:00:00", OfficeID=o) for o in offices), "corrupt"]
+        rows = [(f"s{step}", i + 1, text, stamp) for i, text in enumerate(texts)]
+        spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        if watch:
+            _run(jobs.start_silence_watch(spark, f"{root}/landing", f"{root}/state", f"{root}/checkpoint"))
+        since = lambda t: None if t is None else (t - dt.datetime(2013, 1, 1)).days
+        return {(r.OfficeID, since(r.silent_since), since(r.resumed_at)) for r in jobs.silences_so_far(spark, f"{root}/state").collect()}
+
+    assert land(1, 0, ["a", "b", "b", ""]) == set()
+    assert land(2, 30, ["b"]) == set()
+    assert land(3, 31, []) == {("a", 0, None)}
+    land(4, 40, ["a"], watch=False)
+    assert land(5, 90, ["b"]) == {("a", 0, 40), ("a", 40, None), ("b", 30, 90)}
