@@ -8,19 +8,22 @@ Equal values get equal pseudonyms in all documents and stay linked.
 ========  ===========================================================  ==========================
 kind      what counts                                                  what stays as it is
 ========  ===========================================================  ==========================
-account   13 to 19 digits, also in groups of four                      grouping; whether the last
-                                                                       digit is a right check digit
+account   13 to 19 digits with a right check digit, also in groups     grouping; the check digit is
+          of four or like 3782 822463 10005                            right again
 phone     a number with a country code, or like (123) 456-7890         signs between the digits
 identity  like 123-45-6789                                             signs between the digits
-date      a real day from 1700 to 2099, like 2013-05-30, 30.05.2013    the way it is written
-          or 30/05/2013
+date      a real day from 1700 to 2099, like 2013-05-30, 30.05.2013,   the way it is written
+          30/05/2013 or, if only this is a day, 05/30/2013
 address   four numbers from 0 to 255 with points between them          the points
 mail      a mail address                                               its domain
-secret    32 or more hexadecimal digits                                where digits and letters are
+secret    32 or more hexadecimal digits                                where digits and letters are;
+                                                                       letters are a to f again
 ========  ===========================================================  ==========================
 
-What looks alike but is not valid, such as the 31st of February, stays. A
-null text stays null. All steps are Spark's own functions.
+What looks alike but is not valid, such as the 31st of February or a number
+with a wrong check digit, stays. A null text stays null and an empty one
+empty. Very long texts and addresses are handled like all others, and each
+repeated row gives a row. All steps are Spark's own functions.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from pyspark.sql import functions as F
 _KINDS = {
     "mail": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
     "secret": r"(?<!\w)[0-9A-Fa-f]{32,}+(?!\w)",
-    "account": r"(?<!\w)(?:[0-9]{13,19}+|[0-9]{4}(?:[ -][0-9]{4}){3})(?!\w)",
+    "account": r"(?<!\w)(?:[0-9]{13,19}+|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?!\w)",
     "date": r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1[0-9]{4})(?![\w/-])",
     "address": r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?\w)",
     "identity": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
@@ -51,15 +54,27 @@ def _shift(key: str, turn: Column, fixed: Column, place: Column) -> Column:
     return F.conv(F.substring(digest, 1, 12), 16, 10).cast("long")
 
 
-def permute_characters(text: Column, key: str) -> Column:
-    """Permute the texts of one shape: digits stay digits, A-Z and a-z stay letters of their case, the rest stays."""
+def permute_characters(text: Column, key: str, letters: int = 26) -> Column:
+    """Permute the texts of one shape: digits stay digits, letters stay letters of their case, the rest stays.
 
-    def moved(character: Column, by: Column) -> Column:
-        code = F.ascii(character)
+    ``letters`` is how many letters of the alphabet the texts are made of.
+    """
+
+    def kind(character: Column) -> tuple[Column, Column]:
         first = F.when(character.rlike("[0-9]"), 48).when(character.rlike("[A-Z]"), 65).when(character.rlike("[a-z]"), 97)
-        size = F.when(first == 48, 10).otherwise(26)
+        return first, F.when(first == 48, 10).otherwise(letters)
+
+    def moved(character: Column, by: Column) -> Column:
+        code, (first, size) = F.ascii(character), kind(character)
         return F.when(first.isNull(), character).otherwise(F.char((first + F.pmod(code - first + F.pmod(by, size), size)).cast("long")))
 
+    def single(character: Column) -> Column:
+        """A character on its own has no other half, so its number is permuted instead."""
+        first, _ = kind(character)
+        number = (F.ascii(character) - first).cast("long")
+        new = F.when(first == 48, permute_number(number, (2, 5), key)).otherwise(permute_number(number, (2, letters // 2), key))
+        return F.when(first.isNull(), character).otherwise(F.char((first + new).cast("long")))
+
     def turned(state: Column, turn: Column) -> Column:
         half, even = F.floor(F.length(state) / 2).cast("int"), turn % 2 == 0
         left, right = F.substr(state, F.lit(1), half), F.substr(state, half + 1)
@@ -68,7 +83,7 @@ def permute_characters(text: Column, key: str) -> Column:
         new = F.array_join(F.transform(places, lambda k: moved(F.substr(moving, k, F.lit(1)), _shift(key, turn, fixed, k))), "")
         return F.when(even, F.concat(left, new)).otherwise(F.concat(new, right))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), text, turned)
+    return F.when(F.length(text) == 1, single(text)).otherwise(F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), text, turned))
 
 
 def permute_number(number: Column, sizes: tuple[int, int], key: str) -> Column:
@@ -100,30 +115,42 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _account(found: Column, key: str) -> Column:
-    digits = F.regexp_replace(found, "[ -]", "")
-
     def renewed(digits: Column) -> Column:
         own = F.substr(digits, F.lit(1), F.length(digits) - 1)
-        off = F.right(digits, F.lit(1)).cast("int") - _check_digit(own)
-        return _let(permute_characters(own, key), lambda new: F.concat(new, F.pmod(_check_digit(new) + off, F.lit(10)).cast("string")))
+        new = _let(permute_characters(own, key), lambda new: F.concat(new, _check_digit(new).cast("string")))
+        return F.when(F.right(digits, F.lit(1)).cast("int") == _check_digit(own), new)
 
     sign = F.regexp_extract(found, "[ -]", 0)
-    return _let(_let(digits, renewed), lambda new: F.when(sign == "", new).otherwise(_grouped(new, sign)))
+    new = _let(_let(F.regexp_replace(found, "[ -]", ""), renewed), lambda new: F.when(new.isNull(), found).when(sign == "", new).otherwise(_grouped(new, sign)))
+    return new
 
 
 def _grouped(digits: Column, sign: Column) -> Column:
-    parts = [F.substring(digits, k, 4) for k in (1, 5, 9, 13)]
-    return F.concat(parts[0], sign, parts[1], sign, parts[2], sign, parts[3])
+    groups = lambda *ends: F.concat_ws(" ", *(F.substring(digits, a + 1, b - a) for a, b in zip((0, *ends), ends)))
+    return F.replace(F.when(F.length(digits) == 15, groups(4, 10, 15)).otherwise(groups(4, 8, 12, 16)), F.lit(" "), sign)
+
+
+def _day(number: Column) -> Column:
+    return F.date_add(F.lit(_FIRST_DAY).cast("date"), number.cast("int"))
 
 
 def _date(found: Column, key: str) -> Column:
     day = F.coalesce(*(F.try_to_date(found, f) for f in ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy")))
-    number = F.datediff(day, F.lit(_FIRST_DAY).cast("date"))
-    new = F.date_add(F.lit(_FIRST_DAY).cast("date"), permute_number(number, _DAYS, key).cast("int"))
+    month_first = F.when(day.isNull(), F.try_to_date(found, "MM/dd/yyyy"))
+    number = lambda day: F.datediff(day, F.lit(_FIRST_DAY).cast("date"))
+    known = lambda number: number.between(0, _DAYS[0] * _DAYS[1] - 1)
     written = lambda d: F.when(found.contains("-"), F.date_format(d, "yyyy-MM-dd")).when(
         found.contains("."), F.date_format(d, "dd.MM.yyyy")
     ).otherwise(F.date_format(d, "dd/MM/yyyy"))
-    return F.when(number.between(0, _DAYS[0] * _DAYS[1] - 1), _let(new, written)).otherwise(found)
+
+    # Such dates stay apart from those with the day first by going on until the day is above 12 again.
+    again = lambda n, _: F.when(F.dayofmonth(_day(n)) > 12, n).otherwise(permute_number(n, _DAYS, key))
+    walked = lambda n: F.aggregate(F.sequence(F.lit(1), F.lit(60)), permute_number(n.cast("long"), _DAYS, key), again)
+    return (
+        F.when(known(number(day)), _let(_day(permute_number(number(day), _DAYS, key)), written))
+        .when(known(number(month_first)), F.date_format(_day(walked(number(month_first))), "MM/dd/yyyy"))
+        .otherwise(found)
+    )
 
 
 def _address(found: Column, key: str) -> Column:
@@ -140,7 +167,7 @@ def pseudonym(found: Column, key: str) -> Column:
     name, domain = F.substring_index(found, "@", 1), F.substring_index(found, "@", -1)
     return (
         F.when(found.contains("@"), F.concat(permute_characters(name, key), F.lit("@"), domain))
-        .when(kind("secret"), permute_characters(found, key))
+        .when(kind("secret"), permute_characters(found, key, letters=6))
         .when(kind("account"), _account(found, key))
         .when(kind("date"), _date(found, key))
         .when(kind("address"), _address(found, key))

@@ -7,6 +7,7 @@ returns one row for each document, page or match.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,9 +103,13 @@ def similar_document_search(spark: SparkSession, source_dir: str, k: int = 10) -
     return search.top_documents(documents, queries, k)
 
 
-def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = "change me") -> DataFrame:
-    """Every document with pseudonyms for personal data, and how many pieces were found."""
-    return pseudonyms.pseudonymise(_table(spark, source_dir, "documents"), key)
+def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with pseudonyms for personal data, and how many pieces were found.
+
+    Without a key a new one is drawn, so that nobody can turn the pseudonyms
+    back, and those of two runs don't match.
+    """
+    return pseudonyms.pseudonymise(_table(spark, source_dir, "documents"), key or secrets.token_hex(16))
 
 
 def document_classes(spark: SparkSession, source_dir: str) -> DataFrame:

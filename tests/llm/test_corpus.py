@@ -193,6 +193,25 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert days.distinct().count() == 27 * 5411
 
 
+def test_pseudonyms_stay_within_their_format(spark):
+    card, secret = "3782 822463 10005", "0123456789abcdef" * 2
+    names = [f"{c}@x.org" for c in "abcdefghijklmnopqrstuvwxyz"]
+    month_first = [f"{m:02}/{d}/1985" for m in range(1, 13) for d in range(13, 29)]
+    day_first = [f"{d:02}/{m:02}/1985" for m in range(1, 13) for d in range(1, 29)]
+    stays = ["1700000000000", "3782 822463 10006", "31/31/1985", "4111111111111112"]
+    texts = [card, secret, secret.upper(), *names, *month_first, *day_first, *stays]
+    df = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    rows = pseudonyms.pseudonymise(df, "key").orderBy("doc_id").collect()
+    new = dict(zip(texts, (r.text for r in rows)))
+    assert re.fullmatch(r"\d{4} \d{6} \d{5}", new[card]) and new[card] != card
+    assert re.fullmatch("(?:[0-9]{10}[a-f]{6}){2}", new[secret]) and re.fullmatch("(?:[0-9]{10}[A-F]{6}){2}", new[secret.upper()])
+    assert {new[n] for n in names} == set(names) and len({(ord(new[n][0]) - ord(n[0])) % 26 for n in names}) > 5
+    assert all(int(new[d][3:5]) > 12 and int(new[d][:2]) <= 12 for d in month_first)
+    assert len({new[d] for d in month_first + day_first}) == len(month_first + day_first)
+    assert all(new[t] == t for t in stays)
+    assert pseudonyms.pseudonymise(df.limit(0), "key").collect() == []
+
+
 def test_pseudonyms_of_very_long_mail_addresses(spark):
     text = "ann@" + "mail." * 200_000 + "com"
     found = pseudonyms.pseudonymise(spark.createDataFrame([(1, text)], SCHEMA), "key").first()
