@@ -1,19 +1,20 @@
 """Find passages of benchmark items in documents, also when they were edited.
 
-Runs of four words are the seeds of the search. All seeds of an item are
-followed, however common they are: what an edited copy still shares may be
-just what other copies share too. A document that shares a seed with an item
-is aligned with it by the method of Smith and Waterman, which allows for
-words that were changed, left out or put in. The score is the share of the
-best possible alignment, 1 for a whole copy. It is at most the share of the
-item's words that the document has anywhere, so pairs below the least score
-by that count are not aligned.
+Documents are aligned with items by the method of Smith and Waterman, which
+allows for words that were changed, left out or put in. The score is the
+share of the best possible alignment, 1 for a whole copy.
+
+An item's rarest words are the seeds of the search. A score of s needs at
+least the share s of the item's words in the document. So of its rarest
+words, taken until a few more than the share 1 - s are together, any match
+holds those few. Only documents that do are aligned. This loses no match,
+however it was edited and however short the item is.
 
 Tasks filter words by a table of fixed size; what passes is joined exactly,
 so nothing depends on how large the benchmark is.
 
-Null texts hold no passages. Items of fewer than four words have no seeds
-and are never found. Rows that repeat an id and text count once.
+Null texts, and items without words, are in no match. Rows that repeat an id
+and text count once. Very long texts are aligned as a whole.
 """
 
 from __future__ import annotations
@@ -22,13 +23,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import hash_words, slices
-from tarmac.sinks.files import checkpoint_dir
+from tarmac.llm.words import Words, hash_words, slices
+from tarmac.sinks.files import checkpointed
 
-SEED_WORDS = 4
+#: Rare words of an item that a match must hold, beyond those that it may lack.
+SEEDS = 3
 FILTER_SLOTS = 1 << 22
 MATCH, MISMATCH, GAP = 2, 1, 1
 
@@ -46,7 +48,7 @@ def alignment(item: np.ndarray, text: np.ndarray) -> float:
 
 
 def _filter_table(seeds: DataFrame) -> np.ndarray:
-    """Which slots the seeds fall in; at most FILTER_SLOTS numbers reach the driver."""
+    """Which slots the words ``seed`` fall in; at most FILTER_SLOTS numbers reach the driver."""
     slots = seeds.select(F.col("seed").bitwiseAND(FILTER_SLOTS - 1).cast("int").alias("slot")).distinct().toArrow()
     table = np.zeros(FILTER_SLOTS, bool)
     table[slots["slot"].to_numpy()] = True
@@ -58,37 +60,65 @@ def _passes(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
     return (table[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)
 
 
-def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as hashes of its words, in place of the text."""
     for batch in batches:
         for part in slices(batch):
             words = hash_words(part["text"])
-            grams, at = words.grams(SEED_WORDS)
-            yield pa.record_batch({
-                "item_id": part["item_id"],
-                "item": pa.array([words.hashes[a:b].tobytes() for a, b in zip(words.at, words.at[1:])], pa.binary()),
-                "seeds": pa.array([grams[a:b].view(np.int64) for a, b in zip(at, at[1:])], pa.list_(pa.int64())),
-            })
+            sequences = pa.array([words.hashes[a:b].tobytes() for a, b in zip(words.at, words.at[1:])], pa.binary())
+            yield part.drop_columns(["text"]).append_column("words", sequences)
+
+
+def _distinct(words: Words, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of each text that pass the table, and the text of each."""
+    hit = np.flatnonzero(_passes(words.hashes, table))
+    pairs = np.unique(np.rec.fromarrays([np.searchsorted(words.at, hit, "right") - 1, words.hashes[hit]], names="text,word"))
+    return pairs["word"], pairs["text"]
+
+
+def _texts_per_word(table: np.ndarray):
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, texts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                new, _ = _distinct(hash_words(part["text"]), table)
+                every, place = np.unique(np.concatenate([found, new]), return_inverse=True)
+                counts = np.bincount(place, np.concatenate([texts, np.ones(len(new), np.int64)]), len(every))
+                found, texts = every, counts.astype(np.int64)
+        yield pa.record_batch({"seed": found.view(np.int64), "texts": texts})
+
+    return counted
 
 
 def _seeded(table: np.ndarray):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                words = hash_words(part["text"])
-                grams, at = words.grams(SEED_WORDS)
-                place = np.flatnonzero(_passes(grams, table))
-                cut = np.searchsorted(place, at)
-                hit = np.flatnonzero(np.diff(cut))
-                yield pa.record_batch({
-                    "doc_id": part["doc_id"].take(pa.array(hit)),
-                    "document": part["document"].take(pa.array(hit)),
-                    "words": pa.array([words.hashes[words.at[k] : words.at[k + 1]].tobytes() for k in hit], pa.binary()),
-                    "seeds": pa.array([np.unique(grams[place[cut[k] : cut[k + 1]]]).view(np.int64) for k in hit], pa.list_(pa.int64())),
-                })
+                seeds, text = _distinct(hash_words(part["text"]), table)
+                yield pa.record_batch({"document": part["document"].take(pa.array(text)), "seed": seeds.view(np.int64)})
 
     return found
 
 
+def _seeds(items: DataFrame, rows: DataFrame, least_score: float) -> DataFrame:
+    """The rarest words of each item: ``item_id``, ``seed``, its ``times`` in the item, and ``needed``, how many a match holds."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item_id, words in zip(batch["item_id"], batch["words"]):
+                seeds, times = np.unique(np.frombuffer(words.as_py(), np.uint64), return_counts=True)
+                yield pa.record_batch({"item_id": pa.array([item_id.as_py()] * len(seeds), pa.int64()), "seed": seeds.view(np.int64), "times": times})
+
+    words = checkpointed(items.mapInArrow(listed, "item_id long, seed long, times long").distinct())
+    texts = rows.select("text").mapInArrow(_texts_per_word(_filter_table(words)), "seed long, texts long").groupBy("seed").agg(F.sum("texts").alias("texts"))
+    item, rarest = Window.partitionBy("item_id"), Window.partitionBy("item_id").orderBy("texts", "seed")
+    size, taken = F.sum("times").over(item), F.sum("times").over(rarest)
+    missing = F.col("size") - F.ceil(F.col("size") * least_score - 1e-9)
+    ranked = words.join(texts, "seed", "left").fillna(0, ["texts"]).withColumns({"size": size, "taken": taken}).withColumn("missing", missing)
+    chosen = ranked.where(F.col("taken") - F.col("times") < F.col("missing") + SEEDS)
+    return chosen.select("item_id", "seed", "times", (F.max("taken").over(item) - F.col("missing")).alias("needed"))
+
+
 def _align(least_score: float):
     def score(item: np.ndarray, text: np.ndarray) -> float:
         most = np.isin(item, text).sum() / max(len(item), 1)
@@ -110,19 +140,18 @@ def passages(documents: DataFrame, benchmark: DataFrame, least_score: float = 0.
 
     ``document`` is a hash of id and text, which tells rows of one id apart.
     """
-    checkpoint_dir(documents.sparkSession)
-    items = (
-        benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-        .mapInArrow(_item_words, "item_id long, item binary, seeds array<long>")
-        .checkpoint()
-    )
-    seeds = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed")).distinct()
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    items = checkpointed(items.mapInArrow(_words, "item_id long, words binary"))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("document", F.xxhash64("doc_id", "text"))
-
-    found = rows.mapInArrow(_seeded(_filter_table(seeds)), "doc_id long, document long, words binary, seeds array<long>")
-    found = found.checkpoint()
-    pairs = found.select("document", F.explode("seeds").alias("seed")).join(seeds, "seed").select("document", "item_id").distinct()
-    aligned = found.drop("seeds").join(pairs, "document").join(items.select("item_id", "item"), "item_id")
+    rows = rows.where("text is not null")
+
+    seeds = checkpointed(_seeds(items, rows, least_score))
+    found = rows.select("document", "text").mapInArrow(_seeded(_filter_table(seeds)), "document long, seed long").distinct()
+    held = found.join(seeds, "seed").groupBy("document", "item_id").agg(F.sum("times").alias("held"), F.max("needed").alias("needed"))
+    pairs = checkpointed(held.where("held >= needed").select("document", "item_id"))
+    wanted = rows.join(pairs.select("document").distinct(), "document").dropDuplicates(["document"])
+    words = wanted.select("doc_id", "document", "text").mapInArrow(_words, "doc_id long, document long, words binary")
+    aligned = words.join(pairs, "document").join(items.select("item_id", F.col("words").alias("item")), "item_id")
     aligned = aligned.mapInArrow(_align(least_score), "doc_id long, document long, item_id long, score double")
     return aligned.where(F.col("score") >= least_score).dropDuplicates(["document", "item_id"])
 

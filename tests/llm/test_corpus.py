@@ -149,6 +149,25 @@ def test_exact_copies_do_not_hide_an_edited_one(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7)}
 
 
+def test_passages_are_those_of_aligning_all_pairs(spark):
+    """Also of short items, with words changed, left out or put in at any distance from each other."""
+    pick, items, rows = random.Random(8), [], []
+    for k in range(30):
+        items.append((k, " ".join(f"w{int(pick.random() ** 2 * 300)}" for _ in range(pick.choice([1, 2, 3, 5, 8, 20, 40])))))
+    for k in range(240):
+        text, every = items[k % 30][1].split(), pick.choice([2, 3, 4, 6])
+        edited = [e for i, w in enumerate(text) for e in ([w] if i % every else pick.choice([["new"], [], [w, "new"], [w]]))]
+        rows.append((k, " ".join([f"w{pick.randrange(300)}" for _ in range(pick.randrange(60))] + edited + ["end"])))
+    rows += ODD_TEXTS
+    hashed = lambda text: hash_words(pa.array([text], pa.string())).hashes
+    want = {(i, k) for i, t in rows for k, item in items if contamination.alignment(hashed(item), hashed(t)) >= 0.6}
+    found = contamination.passages(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 150
+    fourth = " ".join("new" if k % 4 == 3 else f"v{k}" for k in range(40))
+    item = spark.createDataFrame([(1, " ".join(f"v{k}" for k in range(40)))], "item_id long, text string")
+    assert contamination.passages(spark.createDataFrame([(1, fourth)], SCHEMA), item).count() == 1
+
+
 def test_search_is_that_of_scoring_all_documents(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCUMENTS", 90)
     pick = random.Random(4)
