@@ -26,11 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import Words, hash_words, slices
+from tarmac.llm.words import Words, hash_words, mix, slices
 from tarmac.sinks.files import checkpointed
 
 #: Rare words of an item that a match must hold, beyond those that it may lack.
-SEEDS = 3
+SEEDS = 6
 FILTER_SLOTS = 1 << 22
 MATCH, MISMATCH, GAP = 2, 1, 1
 
@@ -47,6 +47,27 @@ def alignment(item: np.ndarray, text: np.ndarray) -> float:
     return best / (MATCH * max(len(item), 1))
 
 
+def best_alignment(item: np.ndarray, text: np.ndarray, least_score: float) -> float:
+    """The score of :func:`alignment` if it reaches ``least_score``, else less than that.
+
+    Words of the text between matches cost points, so such an alignment spans
+    a bounded number of words. The text is cut into blocks of that length,
+    and only two blocks in a row that hold enough of the item's words are
+    aligned.
+    """
+    if not len(item):
+        return 0.0
+    span = int(len(item) * (1 + MATCH * (1 - least_score) / min(MISMATCH, GAP))) + 1
+    words, times = np.unique(item, return_counts=True)
+    place = np.minimum(np.searchsorted(words, text), len(words) - 1)
+    at = np.flatnonzero(words[place] == text)
+    # Window k holds blocks k - 1 and k.
+    windows = np.concatenate([at // span, at // span + 1])
+    held = np.unique(windows * len(words) + np.tile(place[at], 2))
+    enough = np.flatnonzero(np.bincount(held // len(words), times[held % len(words)]) >= least_score * len(item) - 1e-9)
+    return max((alignment(item, text[max(k - 1, 0) * span : (k + 1) * span]) for k in enough), default=0.0)
+
+
 def _filter_table(seeds: DataFrame) -> np.ndarray:
     """Which slots the words ``seed`` fall in; at most FILTER_SLOTS numbers reach the driver."""
     slots = seeds.select(F.col("seed").bitwiseAND(FILTER_SLOTS - 1).cast("int").alias("slot")).distinct().toArrow()
@@ -72,8 +93,9 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _distinct(words: Words, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different words of each text that pass the table, and the text of each."""
     hit = np.flatnonzero(_passes(words.hashes, table))
-    pairs = np.unique(np.rec.fromarrays([np.searchsorted(words.at, hit, "right") - 1, words.hashes[hit]], names="text,word"))
-    return pairs["word"], pairs["text"]
+    text, found = np.searchsorted(words.at, hit, "right") - 1, words.hashes[hit]
+    _, first = np.unique(mix(found ^ mix(text.astype(np.uint64) + np.uint64(1))), return_index=True)
+    return found[first], text[first]
 
 
 def _texts_per_word(table: np.ndarray):
@@ -120,15 +142,11 @@ def _seeds(items: DataFrame, rows: DataFrame, least_score: float) -> DataFrame:
 
 
 def _align(least_score: float):
-    def score(item: np.ndarray, text: np.ndarray) -> float:
-        most = np.isin(item, text).sum() / max(len(item), 1)
-        return alignment(item, text) if most >= least_score else 0.0
-
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (np.frombuffer(x.as_py(), np.uint64) for x in batch["words"])
             items = (np.frombuffer(x.as_py(), np.uint64) for x in batch["item"])
-            scores = [score(item, text) for item, text in zip(items, texts)]
+            scores = [best_alignment(item, text, least_score) for item, text in zip(items, texts)]
             columns = {c: batch[c] for c in ("doc_id", "document", "item_id")}
             yield pa.record_batch(columns | {"score": pa.array(scores, pa.float64())})
 

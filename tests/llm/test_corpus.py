@@ -163,6 +163,9 @@ def test_passages_are_those_of_aligning_all_pairs(spark):
     want = {(i, k) for i, t in rows for k, item in items if contamination.alignment(hashed(item), hashed(t)) >= 0.6}
     found = contamination.passages(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 150
+    pairs = [(hashed(item), hashed(f"{t} {t}")) for _, t in rows[:60] for _, item in items]
+    full = [contamination.alignment(*pair) for pair in pairs]
+    assert [s if s >= 0.6 else 0 for s in full] == [s if (s := contamination.best_alignment(*pair, 0.6)) >= 0.6 else 0 for pair in pairs]
     fourth = " ".join("new" if k % 4 == 3 else f"v{k}" for k in range(40))
     item = spark.createDataFrame([(1, " ".join(f"v{k}" for k in range(40)))], "item_id long, text string")
     assert contamination.passages(spark.createDataFrame([(1, fourth)], SCHEMA), item).count() == 1
