@@ -20,6 +20,7 @@ and text count once. Very long texts are aligned as a whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,12 @@ def alignment(item: np.ndarray, text: np.ndarray) -> float:
     return best / (MATCH * max(len(item), 1))
 
 
+@lru_cache(1024)
+def _word_counts(item: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of an item and how often it has each."""
+    return np.unique(np.frombuffer(item, np.uint64), return_counts=True)
+
+
 def best_alignment(item: np.ndarray, text: np.ndarray, least_score: float) -> float:
     """The score of :func:`alignment` if it reaches ``least_score``, else less than that.
 
@@ -58,9 +65,11 @@ def best_alignment(item: np.ndarray, text: np.ndarray, least_score: float) -> fl
     if not len(item):
         return 0.0
     span = int(len(item) * (1 + MATCH * (1 - least_score) / min(MISMATCH, GAP))) + 1
-    words, times = np.unique(item, return_counts=True)
+    words, times = _word_counts(item.tobytes())
     place = np.minimum(np.searchsorted(words, text), len(words) - 1)
     at = np.flatnonzero(words[place] == text)
+    if times[np.bincount(place[at], minlength=len(words)) > 0].sum() < least_score * len(item) - 1e-9:
+        return 0.0
     # Window k holds blocks k - 1 and k.
     windows = np.concatenate([at // span, at // span + 1])
     held = np.unique(windows * len(words) + np.tile(place[at], 2))
