@@ -67,14 +67,22 @@ def best_alignment(item: np.ndarray, text: np.ndarray, least_score: float) -> fl
     span = int(len(item) * (1 + MATCH * (1 - least_score) / min(MISMATCH, GAP))) + 1
     words, times = _word_counts(item.tobytes())
     place = np.minimum(np.searchsorted(words, text), len(words) - 1)
-    at = np.flatnonzero(words[place] == text)
+    known = words[place] == text
+    at = np.flatnonzero(known)
     if times[np.bincount(place[at], minlength=len(words)) > 0].sum() < least_score * len(item) - 1e-9:
         return 0.0
     # Window k holds blocks k - 1 and k.
     windows = np.concatenate([at // span, at // span + 1])
     held = np.unique(windows * len(words) + np.tile(place[at], 2))
     enough = np.flatnonzero(np.bincount(held // len(words), times[held % len(words)]) >= least_score * len(item) - 1e-9)
-    return max((alignment(item, text[max(k - 1, 0) * span : (k + 1) * span]) for k in enough), default=0.0)
+    best = 0.0
+    for k in enough:
+        window = slice(max(k - 1, 0) * span, (k + 1) * span)
+        # A word of the text matches, if the item has it at all, or costs a mismatch or gap.
+        worth = np.cumsum(np.append(0, np.where(known[window], MATCH, -min(MISMATCH, GAP))))
+        if (worth - np.minimum.accumulate(worth)).max() >= least_score * MATCH * len(item) - 1e-9:
+            best = max(best, alignment(item, text[window]))
+    return best
 
 
 def _filter_table(seeds: DataFrame) -> np.ndarray:
