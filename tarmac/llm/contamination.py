@@ -7,32 +7,39 @@ share of the best possible alignment, 1 for a whole copy.
 An item's rarest words are the seeds of the search. A score of s needs at
 least the share s of the item's words in the document. So of its rarest
 words, taken until a few more than the share 1 - s are together, any match
-holds those few. Only documents that do are aligned. This loses no match,
+holds those few, close together. Only such places are aligned. This loses no match,
 however it was edited and however short the item is.
 
-Tasks filter words by a table of fixed size; what passes is joined exactly,
-so nothing depends on how large the benchmark is.
+Texts stay where they are: tasks join their words to an index of the items'
+seeds. Of a large benchmark, a group of items of bounded size is looked for
+at a time, each in one pass over the documents.
 
 Null texts, and items without words, are in no match. Rows that repeat an id
-and text count once. Very long texts are aligned as a whole.
+and text count once. Very long texts are looked through in steps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import Words, hash_words, mix, slices
+from tarmac.llm.words import Words, hash_words, slices
 from tarmac.sinks.files import checkpointed
 
 #: Rare words of an item that a match must hold, beyond those that it may lack.
-SEEDS = 6
-FILTER_SLOTS = 1 << 22
+SEEDS = 4
+#: Words of the corpus are counted in so many slots.
+COUNT_SLOTS = 1 << 18
+#: Items are looked for in groups of about so many words, which bounds what a task holds of them.
+ITEM_WORDS = 1 << 21
+#: Words of texts that are looked up at once.
+STEP = 1 << 18
 MATCH, MISMATCH, GAP = 2, 1, 1
 
 
@@ -85,21 +92,111 @@ def best_alignment(item: np.ndarray, text: np.ndarray, least_score: float) -> fl
     return best
 
 
-def _filter_table(seeds: DataFrame) -> np.ndarray:
-    """Which slots the words ``seed`` fall in; at most FILTER_SLOTS numbers reach the driver."""
-    slots = seeds.select(F.col("seed").bitwiseAND(FILTER_SLOTS - 1).cast("int").alias("slot")).distinct().toArrow()
-    table = np.zeros(FILTER_SLOTS, bool)
-    table[slots["slot"].to_numpy()] = True
-    return np.packbits(table)
+@dataclass(frozen=True)
+class Items:
+    """Items whose words lie in a row, those of item i at words[at[i]:at[i + 1]], and an index of their seeds.
 
+    The seeds are in order; entries[first[k]:first[k + 1]] are the items that
+    have seed k, and times says how often each has it. A match of item i lies
+    within two blocks of span[i] words in a row and holds needed[i] seeds.
+    """
+
+    ids: pa.Array
+    words: np.ndarray
+    at: np.ndarray
+    seeds: np.ndarray
+    first: np.ndarray
+    entries: np.ndarray
+    times: np.ndarray
+    needed: np.ndarray
+    span: np.ndarray
+
+
+def _index(ids: pa.Array, items: list[bytes], often: np.ndarray, least_score: float) -> Items:
+    """Take each item's rarest words as its seeds; ``often`` holds the corpus count of each slot of words."""
+    words, size = np.frombuffer(b"".join(items), np.uint64), np.array([len(x) // 8 for x in items])
+    at = np.concatenate([[0], np.cumsum(size)])
+    owner = np.repeat(np.arange(len(items)), size)
+    order = np.lexsort((words, often[_slots(words)], owner))
+    word, item = words[order], owner[order]
+    begin = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (item[1:] != item[:-1])]))
+    times = np.diff(np.append(begin, len(words)))
+    word, item = word[begin], item[begin]
+    missing = size - np.ceil(size * least_score - 1e-9).astype(np.int64)
+    # Seeds are taken, the rarest first, until some more than a match may lack are together.
+    chosen = begin - at[item] < missing[item] + SEEDS
+    word, item, times = word[chosen], item[chosen], times[chosen]
+    needed = np.bincount(item, times, len(items)).astype(np.int64) - missing
+    by_word = np.argsort(word, kind="stable")
+    seeds, first = np.unique(word[by_word], return_index=True)
+    span = (size * (1 + MATCH * (1 - least_score) / min(MISMATCH, GAP))).astype(np.int64) + 1
+    return Items(ids, words, at, seeds, np.append(first, len(word)), item[by_word], times[by_word], needed, span)
+
+
+def _slots(words: np.ndarray) -> np.ndarray:
+    return (words & np.uint64(COUNT_SLOTS - 1)).astype(np.int64)
+
+
+def _windows(items: Items, words: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Where texts hold enough seeds of an item: the item, and the first and last place of the window."""
+    seed = np.minimum(np.searchsorted(items.seeds, words), len(items.seeds) - 1)
+    hit = np.flatnonzero(items.seeds[seed] == words)
+    first = items.first[seed[hit]]
+    many = items.first[seed[hit] + 1] - first
+    entry = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+    item = items.entries[entry]
+    blocks = int(place[-1]) + 2 if len(place) else 2
+    block = item * blocks + np.repeat(place[hit], many) // items.span[item]
+    order = np.lexsort((entry, block))
+    block, entry = block[order], entry[order]
+    # A seed counts once in a block, however often it is there.
+    new = np.append(True, (block[1:] != block[:-1]) | (entry[1:] != entry[:-1]))[: len(block)]
+    block, entry = block[new], entry[new]
+    begin = np.flatnonzero(np.append(True, block[1:] != block[:-1])[: len(block)])
+    held = np.add.reduceat(items.times[entry], begin) if len(begin) else begin
+    block = block[begin]
+    # A window is a block and the one before it.
+    held[1:] += np.where(block[1:] == block[:-1] + 1, held[:-1], 0)
+    item, block = block // blocks, block % blocks
+    enough = held >= items.needed[item]
+    for i, k in zip(item[enough].tolist(), block[enough].tolist()):
+        yield i, (k - 1) * int(items.span[i]), (k + 1) * int(items.span[i])
+
+
+def _matches(items: Items, texts: Words, least_score: float) -> dict[tuple[int, int], float]:
+    """The best score of each text and item that reaches the least one."""
+    best: dict[tuple[int, int], float] = {}
+    widest = 2 * int(items.span.max())
+    for start in range(0, len(texts.hashes), STEP):
+        # Windows that the end of a step cuts are whole in the next one.
+        begin = max(start - widest, 0)
+        words = texts.hashes[begin : start + STEP]
+        text = np.searchsorted(texts.at, np.arange(begin, begin + len(words)), "right") - 1
+        # Texts are so far apart that no window holds words of two.
+        place = np.arange(len(words)) + (text - text[0]) * widest
+        for item, low, high in _windows(items, words, place):
+            a, b = np.searchsorted(place, (low, high))
+            score = best_alignment(items.words[items.at[item] : items.at[item + 1]], words[a:b], least_score)
+            if score >= least_score:
+                pair = int(text[a]), item
+                best[pair] = max(best.get(pair, 0.0), score)
+    return best
+
+
+def _search(items: Items, least_score: float):
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                best = _matches(items, hash_words(part["text"]), least_score)
+                text, item = np.array(list(best), np.int64).reshape(-1, 2).T
+                columns = {c: part[c].take(pa.array(text)) for c in ("doc_id", "document")}
+                yield pa.record_batch(columns | {"item_id": items.ids.take(pa.array(item)), "score": pa.array(best.values(), pa.float64())})
 
-def _passes(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
-    slot = (grams & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)
-    return (table[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)
+    return found
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text as hashes of its words, in place of the text."""
+    """Each item as hashes of its words, in place of the text."""
     for batch in batches:
         for part in slices(batch):
             words = hash_words(part["text"])
@@ -107,67 +204,21 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.drop_columns(["text"]).append_column("words", sequences)
 
 
-def _distinct(words: Words, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different words of each text that pass the table, and the text of each."""
-    hit = np.flatnonzero(_passes(words.hashes, table))
-    text, found = np.searchsorted(words.at, hit, "right") - 1, words.hashes[hit]
-    _, first = np.unique(mix(found ^ mix(text.astype(np.uint64) + np.uint64(1))), return_index=True)
-    return found[first], text[first]
-
-
-def _texts_per_word(table: np.ndarray):
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, texts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                new, _ = _distinct(hash_words(part["text"]), table)
-                every, place = np.unique(np.concatenate([found, new]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([texts, np.ones(len(new), np.int64)]), len(every))
-                found, texts = every, counts.astype(np.int64)
-        yield pa.record_batch({"seed": found.view(np.int64), "texts": texts})
-
-    return counted
-
-
-def _seeded(table: np.ndarray):
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                seeds, text = _distinct(hash_words(part["text"]), table)
-                yield pa.record_batch({"document": part["document"].take(pa.array(text)), "seed": seeds.view(np.int64)})
-
-    return found
-
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    often = np.zeros(COUNT_SLOTS, np.int64)
+    for batch in batches:
+        for part in slices(batch):
+            often += np.bincount(_slots(hash_words(part["text"]).hashes), minlength=COUNT_SLOTS)
+    slot = np.flatnonzero(often)
+    yield pa.record_batch({"slot": slot, "often": often[slot]})
 
-def _seeds(items: DataFrame, rows: DataFrame, least_score: float) -> DataFrame:
-    """The rarest words of each item: ``item_id``, ``seed``, its ``times`` in the item, and ``needed``, how many a match holds."""
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for item_id, words in zip(batch["item_id"], batch["words"]):
-                seeds, times = np.unique(np.frombuffer(words.as_py(), np.uint64), return_counts=True)
-                yield pa.record_batch({"item_id": pa.array([item_id.as_py()] * len(seeds), pa.int64()), "seed": seeds.view(np.int64), "times": times})
-
-    words = checkpointed(items.mapInArrow(listed, "item_id long, seed long, times long").distinct())
-    texts = rows.select("text").mapInArrow(_texts_per_word(_filter_table(words)), "seed long, texts long").groupBy("seed").agg(F.sum("texts").alias("texts"))
-    item, rarest = Window.partitionBy("item_id"), Window.partitionBy("item_id").orderBy("texts", "seed")
-    size, taken = F.sum("times").over(item), F.sum("times").over(rarest)
-    missing = F.col("size") - F.ceil(F.col("size") * least_score - 1e-9)
-    ranked = words.join(texts, "seed", "left").fillna(0, ["texts"]).withColumns({"size": size, "taken": taken}).withColumn("missing", missing)
-    chosen = ranked.where(F.col("taken") - F.col("times") < F.col("missing") + SEEDS)
-    return chosen.select("item_id", "seed", "times", (F.max("taken").over(item) - F.col("missing")).alias("needed"))
-
-
-def _align(least_score: float):
-    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = (np.frombuffer(x.as_py(), np.uint64) for x in batch["words"])
-            items = (np.frombuffer(x.as_py(), np.uint64) for x in batch["item"])
-            scores = [best_alignment(item, text, least_score) for item, text in zip(items, texts)]
-            columns = {c: batch[c] for c in ("doc_id", "document", "item_id")}
-            yield pa.record_batch(columns | {"score": pa.array(scores, pa.float64())})
-
-    return aligned
+def _corpus_counts(rows: DataFrame) -> np.ndarray:
+    """How often the corpus has the words of each slot; words that share one only look more common."""
+    counts = rows.select("text").mapInArrow(_count_slots, "slot long, often long").groupBy("slot").agg(F.sum("often").alias("often")).toArrow()
+    often = np.zeros(COUNT_SLOTS, np.int64)
+    often[counts["slot"].to_numpy()] = counts["often"].to_numpy()
+    return often
 
 
 def passages(documents: DataFrame, benchmark: DataFrame, least_score: float = 0.6) -> DataFrame:
@@ -176,19 +227,22 @@ def passages(documents: DataFrame, benchmark: DataFrame, least_score: float = 0.
     ``document`` is a hash of id and text, which tells rows of one id apart.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    items = checkpointed(items.mapInArrow(_words, "item_id long, words binary"))
+    items = checkpointed(items.mapInArrow(_words, "item_id long, words binary").where(F.length("words") > 0))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("document", F.xxhash64("doc_id", "text"))
     rows = rows.where("text is not null")
-
-    seeds = checkpointed(_seeds(items, rows, least_score))
-    found = rows.select("document", "text").mapInArrow(_seeded(_filter_table(seeds)), "document long, seed long").distinct()
-    held = found.join(seeds, "seed").groupBy("document", "item_id").agg(F.sum("times").alias("held"), F.max("needed").alias("needed"))
-    pairs = checkpointed(held.where("held >= needed").select("document", "item_id"))
-    wanted = rows.join(pairs.select("document").distinct(), "document").dropDuplicates(["document"])
-    words = wanted.select("doc_id", "document", "text").mapInArrow(_words, "doc_id long, document long, words binary")
-    aligned = words.join(pairs, "document").join(items.select("item_id", F.col("words").alias("item")), "item_id")
-    aligned = aligned.mapInArrow(_align(least_score), "doc_id long, document long, item_id long, score double")
-    return aligned.where(F.col("score") >= least_score).dropDuplicates(["document", "item_id"])
+    schema = "doc_id long, document long, item_id long, score double"
+
+    size = items.agg(F.coalesce(F.sum(F.length("words")), F.lit(0))).first()[0] // 8
+    if not size:
+        return documents.sparkSession.createDataFrame([], schema)
+    often, groups = _corpus_counts(rows), -(-size // ITEM_WORDS)
+    found = []
+    for group in range(groups):
+        own = items.where(F.pmod(F.xxhash64("words"), F.lit(groups)) == group).toArrow()
+        if own.num_rows:
+            index = _index(own["item_id"].combine_chunks(), own["words"].to_pylist(), often, least_score)
+            found.append(rows.mapInArrow(_search(index, least_score), schema))
+    return reduce(DataFrame.unionAll, found).dropDuplicates(["document", "item_id"])
 
 
 def without_passages(documents: DataFrame, benchmark: DataFrame, least_score: float = 0.6) -> DataFrame:
