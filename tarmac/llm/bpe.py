@@ -26,13 +26,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-from tarmac.llm.pieces import WITHOUT_SPACES, byte_symbols, special_tokens, splitter
+from tarmac.llm.pieces import WITHOUT_SPACES, Differences, byte_symbols, special_tokens, splitter
 from tarmac.llm.words import SLICE_BYTES, slices
 
 #: Words a task remembers; beyond that it starts anew, which costs time and changes nothing.
 KEPT_WORDS = 600_000
+_LIBRARY_LOWER = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+
+
+def _lower(text: str) -> str:
+    # Letter by letter: a sigma at the end of a word is no special case.
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
 class FragmentEncoder:
@@ -51,12 +57,13 @@ class FragmentEncoder:
         self.last = Tokenizer.from_str(json.dumps(plain | {"model": model}))
         self.inner = Tokenizer.from_str(json.dumps(plain | {"model": model | {"end_of_word_suffix": None}}))
         self.pieces = splitter(WITHOUT_SPACES)
+        self.other_case = Differences(_lower, _LIBRARY_LOWER)
         #: The ids (four bytes each) and the tokens of each word.
         self.known: dict[str, tuple[bytes, str]] = {}
 
     def cut(self, word: str) -> list[str]:
         """The fragments of a word, in the vocabulary's symbols for bytes."""
-        text = word if word.isascii() else "".join(map(self.symbols.__getitem__, word.encode()))
+        text = word if word.isascii() and word.isprintable() else "".join(map(self.symbols.__getitem__, word.encode()))
         if self.joined.issuperset(pairwise(text)):
             return [text]
         cuts = [0, *(k for k, pair in enumerate(pairwise(text), 1) if pair not in self.joined), len(text)]
@@ -84,8 +91,8 @@ class FragmentEncoder:
                 self.known[word] = b"".join(ids), " ".join(tokens)
 
     def words(self, text: str) -> list[str]:
-        # Lower case letter by letter: a sigma at the end of a word is no special case.
-        return self.pieces(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        newer = not text.isascii() and self.other_case.among(text)
+        return self.pieces(_LIBRARY_LOWER.normalize_str(text) if newer else _lower(text))
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """Token ids (little-endian, 32 bits each) and decoded text of each text."""

@@ -204,18 +204,27 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.drop_columns(["text"]).append_column("words", sequences)
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    often = np.zeros(COUNT_SLOTS, np.int64)
+def _slots_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch):
-            often += np.bincount(_slots(hash_words(part["text"]).hashes), minlength=COUNT_SLOTS)
-    slot = np.flatnonzero(often)
-    yield pa.record_batch({"slot": slot, "often": often[slot]})
+        for words in batch["words"]:
+            yield pa.record_batch({"slot": np.unique(_slots(np.frombuffer(words.as_py(), np.uint64)))})
+
+
+def _count_slots(wanted: np.ndarray):
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = np.zeros(COUNT_SLOTS, np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                often += np.bincount(_slots(hash_words(part["text"]).hashes), minlength=COUNT_SLOTS)
+        yield pa.record_batch({"slot": wanted, "often": often[wanted]})
+
+    return counted
 
 
-def _corpus_counts(rows: DataFrame) -> np.ndarray:
-    """How often the corpus has the words of each slot; words that share one only look more common."""
-    counts = rows.select("text").mapInArrow(_count_slots, "slot long, often long").groupBy("slot").agg(F.sum("often").alias("often")).toArrow()
+def _corpus_counts(rows: DataFrame, items: DataFrame) -> np.ndarray:
+    """How often the corpus has the words of each slot that items use; words that share one only look more common."""
+    wanted = items.select("words").mapInArrow(_slots_held, "slot long").distinct().toArrow()["slot"].to_numpy()
+    counts = rows.select("text").mapInArrow(_count_slots(wanted), "slot long, often long").groupBy("slot").agg(F.sum("often").alias("often")).toArrow()
     often = np.zeros(COUNT_SLOTS, np.int64)
     often[counts["slot"].to_numpy()] = counts["often"].to_numpy()
     return often
@@ -235,7 +244,7 @@ def passages(documents: DataFrame, benchmark: DataFrame, least_score: float = 0.
     size = items.agg(F.coalesce(F.sum(F.length("words")), F.lit(0))).first()[0] // 8
     if not size:
         return documents.sparkSession.createDataFrame([], schema)
-    often, groups = _corpus_counts(rows), -(-size // ITEM_WORDS)
+    often, groups = _corpus_counts(rows, items), -(-size // ITEM_WORDS)
     found = []
     for group in range(groups):
         own = items.where(F.pmod(F.xxhash64("words"), F.lit(groups)) == group).toArrow()

@@ -5,6 +5,7 @@ All texts are made up for the tests, personal data and insults included.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -14,6 +15,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -63,6 +65,30 @@ def test_token_counts_and_encodings_of_documents(spark):
     assert Counter((r.doc_id, tuple(r.ids), r.decoded) for r in bpe.encode(df, definition).collect()) == want
 
 
+def test_every_character_is_split_as_the_library_does():
+    """Also characters that Python or the library has no name for yet."""
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
+    texts = ["".join(f"x{c}1{c} {c}!a\u0315{c}\n" for c in characters[k : k + 200]) for k in range(0, len(characters), 200)]
+    definition, library = vocabulary("byte_bpe_50k.json")
+    want = [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert prefix_tokens.PrefixCounter(definition).count_all(texts) == want
+    definition, library = vocabulary("word_bpe_49k.json")
+    want = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids for ids, _ in bpe.FragmentEncoder(definition).encode(texts)] == want
+
+
+def test_digests_are_those_of_the_library(spark):
+    rows = [*enumerate(strange_texts(100)), *ODD_TEXTS]
+    definition, library = vocabulary("word_bpe_49k.json")
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    encoded = [(i, library.encode(t or "", add_special_tokens=False).ids) for i, t in rows]
+    want = Counter(
+        (i, len(ids), sha(np.array(ids, "<u4").tobytes()), sha(library.decode(ids, skip_special_tokens=False).encode())) for i, ids in encoded
+    )
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("ids", F.lit("another column"))
+    assert Counter(map(tuple, bpe.digests(df, definition).collect())) == want
+
+
 def test_near_copies_are_those_of_all_pairs(spark, monkeypatch):
     pick = random.Random(3)
     base = [[f"w{pick.randrange(400)}" for _ in range(pick.randint(3, 200))] for _ in range(20)]
@@ -322,3 +348,7 @@ def test_empty_tables(spark, tmp_path):
     assert line_runs.without_repeated_runs(none).count() == 0
     assert contamination.passages(none, items).count() == 0
     assert search.top_documents(none, none.withColumnRenamed("doc_id", "query_id")).count() == 0
+    assert prefix_tokens.token_counts(none, vocabulary("byte_bpe_50k.json")[0], 5).count() == 0
+    assert bpe.digests(none, vocabulary("word_bpe_49k.json")[0]).count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert url_trust.judge(pages, queries.URL_RULES).count() == 0
