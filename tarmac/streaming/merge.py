@@ -5,11 +5,11 @@ so a merge touches only the buckets its new rows fall in:
 
 * inserts are appended as new files;
 * updates rewrite only the affected buckets, with dynamic partition
-  overwrite, from a reliable checkpoint of their new content (so the write
-  never reads the folder it replaces).
+  overwrite, from a stored copy of their new content (so the write never
+  reads the folder it replaces).
 
-Every merge first removes what the table already holds (NULL-safe anti-joins
-on the full key), which makes re-applying the same input a no-op, and the
+Every merge first removes what the table already holds (anti-joins on a
+digest of the full key, NULL equal to NULL), which makes re-applying the same input a no-op, and the
 merged values (flags that only turn on, sums, minima and maxima) do not
 depend on the order in which inputs arrive.
 """
@@ -21,21 +21,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import flag, trim_spaces
+from tarmac.functions.columns import flag, row_digest, trim_spaces
 from tarmac.schemas import SEARCHES
-from tarmac.sinks.files import checkpointed as _materialise
 from tarmac.sinks.files import read_if_there as _read
+from tarmac.sinks.files import shared_dir
 
 BUCKET = "bucket"
 FLAG = "is_search_end_with_booking"
 DEFAULT_BUCKETS = 64
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """``df`` worked out once and kept, compressed, in the shared checkpoint location."""
+    path = shared_dir(df.sparkSession, "merges")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _anti(new: DataFrame, old: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The new rows whose key is not stored yet; of the stored rows only a digest is moved."""
     if old is None:
         return new
-    cond = [new[k].eqNullSafe(old[k]) for k in keys]
-    return new.join(old.select(*keys), cond, "left_anti")
+    known = old.select(row_digest(old, keys).alias("__known"))
+    return new.join(known, row_digest(new, keys) == F.col("__known"), "left_anti")
 
 
 def _bucket(cols: Sequence[Column], buckets: int) -> Column:
@@ -54,9 +62,14 @@ def _in_buckets(table: DataFrame | None, ids: list[int]) -> DataFrame | None:
     return table.where(F.col(BUCKET).isin(ids))
 
 
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """The rows dealt by bucket, large buckets to several tasks, so that a merge adds few files to each."""
+    return df.hint("rebalance", BUCKET)
+
+
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
     (
-        df.write.mode("overwrite")
+        _by_bucket(df).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -140,9 +153,9 @@ def merge_flags(
     if updates is not None:
         _overwrite_buckets(updates, flags_path)
     if not inserts.isEmpty():
-        inserts.write.mode("append").partitionBy(BUCKET).parquet(flags_path)
+        _by_bucket(inserts).write.mode("append").partitionBy(BUCKET).parquet(flags_path)
     if not routes.isEmpty():
-        routes.write.mode("append").partitionBy(BUCKET).parquet(routes_path)
+        _by_bucket(routes).write.mode("append").partitionBy(BUCKET).parquet(routes_path)
 
 
 def flagged_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -186,7 +199,7 @@ def merge_legs(
     touched = _buckets_of(distinct)
     fresh = _materialise(_anti(distinct, _in_buckets(_read(spark, rows_path), touched), cols))
     if not fresh.isEmpty():
-        fresh.write.mode("append").partitionBy(BUCKET).parquet(rows_path)
+        _by_bucket(fresh).write.mode("append").partitionBy(BUCKET).parquet(rows_path)
 
     rows = _in_buckets(spark.read.parquet(rows_path), touched)
     legs = rows.groupBy(

@@ -14,7 +14,7 @@ from tarmac.plans.travel import flag_booked_searches_unique
 from tarmac.schemas import BOOKINGS
 from tarmac.sources.lines import read_booking_lines, read_search_lines
 from tarmac.sources.parse import parse_bookings
-from tarmac.streaming import incremental
+from tarmac.streaming import incremental, merge
 from tarmac.streaming.merge import merge_flags, merge_legs
 from tests.conftest import assert_same_rows, duck, rows_of
 
@@ -53,3 +53,13 @@ def test_a_batch_reads_only_its_landing_range(spark, mid_dir):
     assert len(batches) > 1 and sum(p.count() for p in parts) == lines.count()
     plan = parts[0]._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(landed_at), GreaterThanOrEqual(landed_at" in plan
+
+
+def test_stored_rows_are_recognised_by_a_digest(spark):
+    columns = "a string, b string, n int, t timestamp"
+    old = spark.sql("select * from values ('x', null, 1, timestamp'2013-01-01 00:00:00'), (null, 'x', 1, null) as r(a, b, n, t)")
+    new = spark.createDataFrame([("x", None, 1, None), (None, "x", 1, None), ("", "x", 1, None), (None, "x", 11, None)], columns)
+    fresh = merge._anti(new, old, new.columns)
+    assert_same_rows(rows_of(fresh), [("x", None, 1, None), ("", "x", 1, None), (None, "x", 11, None)])
+    # Of the stored rows the join gets nothing but their digests.
+    assert "<=>" not in fresh._jdf.queryExecution().optimizedPlan().toString()
