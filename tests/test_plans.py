@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import bookings, routes, searches, travel
+from tarmac.plans import bookings, models, routes, searches, travel
 
 
 def plan_of(df) -> str:
@@ -86,3 +86,14 @@ def test_flags_do_not_depend_on_the_join_that_spark_picks(spark, small_dir):
         for limit in limits:
             spark.conf.unset(limit)
     assert_same_rows(large, small)
+
+
+def test_audit_moves_digests_and_not_whole_rows(spark, small_dir):
+    plan = plan_of(travel.audit_searches(spark, small_dir))
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and all("__row" in line and "Origin" not in line for line in moved)
+
+
+def test_clustering_reads_the_searches_once(spark, small_dir):
+    plan = plan_of(models.office_behavior_clusters(spark, small_dir))
+    assert "FileScan parquet" not in plan
