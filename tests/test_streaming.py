@@ -88,6 +88,20 @@ def test_rows_seen_before_are_kept_in_rocksdb(spark, tmp_path):
     assert spark.conf.get(jobs.STATE_STORE, None) == before
 
 
+def test_state_has_no_more_partitions_than_there_are_cores(spark, tmp_path):
+    landing, before = str(tmp_path / "landing"), spark.conf.get(jobs.PARTITIONS)
+    cores = spark.sparkContext.defaultParallelism
+    _land(spark, landing, "s1.dat", [header(SEARCHES), line(SEARCHES, Date="2013-01-01", Origin="AAA")], 1)
+    spark.conf.set(jobs.PARTITIONS, str(cores + 5))
+    try:
+        query = jobs.start_dedup(spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        assert spark.conf.get(jobs.PARTITIONS) == str(cores + 5)
+    finally:
+        spark.conf.set(jobs.PARTITIONS, before)
+    _run(query)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == cores
+
+
 def test_searches_are_joined_with_bookings_that_land_before_or_after(spark, tmp_path):
     root = str(tmp_path)
     search = lambda day, **fields: line(SEARCHES, Date=day, Time="10:00:00", **{"OfficeID": "o1", "Origin": "AAA ", "Destination": "BBB", **fields})
