@@ -28,6 +28,8 @@ from tarmac.sinks.files import shared_dir
 
 BUCKET = "bucket"
 FLAG = "is_search_end_with_booking"
+#: Digest of a stored search, so that later merges need not read and hash its fields again.
+ROW = "row_digest"
 DEFAULT_BUCKETS = 64
 
 
@@ -42,8 +44,9 @@ def _anti(new: DataFrame, old: DataFrame | None, keys: Sequence[str]) -> DataFra
     """The new rows whose key is not stored yet; of the stored rows only a digest is moved."""
     if old is None:
         return new
-    known = old.select(row_digest(old, keys).alias("__known"))
-    return new.join(known, row_digest(new, keys) == F.col("__known"), "left_anti")
+    digest = lambda rows: rows[ROW] if ROW in rows.columns else row_digest(rows, keys)
+    known = old.select(digest(old).alias("__known"))
+    return new.join(known, digest(new) == F.col("__known"), "left_anti")
 
 
 def _bucket(cols: Sequence[Column], buckets: int) -> Column:
@@ -100,6 +103,8 @@ def merge_flags(
     names = SEARCHES.names
     old_routes = _read(spark, routes_path)
     old_flags = _read(spark, flags_path)
+    # A table that was begun without digests stays so.
+    stored = [*names, ROW] if old_flags is None or ROW in old_flags.columns else names
 
     routes = (
         new_routes.select(trim_spaces("dep_port").alias("o"), trim_spaces("arr_port").alias("d"))
@@ -111,48 +116,36 @@ def merge_flags(
     routes = _materialise(_anti(routes, _in_buckets(old_routes, _buckets_of(routes)), ["o", "d"]))
 
     searches = new_searches.select(*names).distinct()
+    searches = searches.withColumn(ROW, row_digest(searches, names))
     route = [trim_spaces("Origin"), trim_spaces("Destination")]
     # Searches without a route match none, so they are spread over all buckets.
     bucket = F.when(route[0].isNull() | route[1].isNull(), _bucket([F.col(n) for n in names], buckets))
     searches = _materialise(searches.withColumn(BUCKET, bucket.otherwise(_bucket(route, buckets))))
     search_buckets = _buckets_of(searches)
-    # Only the buckets the new searches fall in are read: a search and the
-    # routes it can match share a bucket.
-    searches = _anti(searches, _in_buckets(old_flags, search_buckets), names)
-    old_known = _in_buckets(old_routes, search_buckets)
-    known = routes if old_known is None else old_known.select("o", "d", BUCKET).unionByName(routes)
-    hit = known.select("o", "d").distinct().withColumn("__hit", F.lit(True))
-    inserts = searches.join(
-        hit, (trim_spaces(searches["Origin"]) == hit["o"]) & (trim_spaces(searches["Destination"]) == hit["d"]), "left"
-    ).select(*names, flag(F.col("__hit").isNotNull()).alias(FLAG), BUCKET)
-    inserts = _materialise(inserts)
-
-    updates = None
+
     if old_flags is not None and not routes.isEmpty():
         old_flags = _in_buckets(old_flags, _buckets_of(routes))
-        fresh = routes.select("o", "d", BUCKET).withColumn("__new", F.lit(True))
-        touched = old_flags.where(F.col(FLAG) == 0).join(
-            fresh.select("o", "d", F.col(BUCKET).alias("__b")),
-            (trim_spaces(old_flags["Origin"]) == F.col("o")) & (trim_spaces(old_flags["Destination"]) == F.col("d")),
-            "left_semi",
-        )
-        affected = _materialise(touched.select(BUCKET).distinct())
-        if not affected.isEmpty():
-            rows = old_flags.join(affected, BUCKET, "left_semi")
-            updated = rows.join(
-                fresh.select("o", "d", "__new"),
-                (trim_spaces(rows["Origin"]) == F.col("o")) & (trim_spaces(rows["Destination"]) == F.col("d")),
-                "left",
-            ).select(
-                *names,
-                F.when(F.col("__new").isNotNull(), F.lit(1)).otherwise(F.col(FLAG)).cast("int").alias(FLAG),
-                BUCKET,
-            )
-            updates = _materialise(updated)
-
-    if updates is not None:
-        _overwrite_buckets(updates, flags_path)
-    if not inserts.isEmpty():
+        fresh = routes.select("o", "d").withColumn("__new", F.lit(True))
+        on_new_route = lambda rows: (trim_spaces(rows["Origin"]) == fresh["o"]) & (trim_spaces(rows["Destination"]) == fresh["d"])
+        touched = old_flags.where(F.col(FLAG) == 0)
+        affected = _buckets_of(touched.join(fresh, on_new_route(touched), "left_semi"))
+        if affected:
+            rows = _in_buckets(old_flags, affected)
+            turned = F.when(F.col("__new").isNotNull(), F.lit(1)).otherwise(F.col(FLAG)).cast("int")
+            updated = rows.join(fresh, on_new_route(rows), "left").select(*stored, turned.alias(FLAG), BUCKET)
+            _overwrite_buckets(_materialise(updated), flags_path)
+
+    if search_buckets:
+        # Only the buckets the new searches fall in are read: a search and the
+        # routes it can match share a bucket. The table is listed anew, since
+        # updates have replaced files.
+        searches = _anti(searches, _in_buckets(_read(spark, flags_path), search_buckets), names)
+        old_known = _in_buckets(old_routes, search_buckets)
+        known = routes if old_known is None else old_known.select("o", "d", BUCKET).unionByName(routes)
+        hit = known.select("o", "d").distinct().withColumn("__hit", F.lit(True))
+        inserts = searches.join(
+            hit, (trim_spaces(searches["Origin"]) == hit["o"]) & (trim_spaces(searches["Destination"]) == hit["d"]), "left"
+        ).select(*stored, flag(F.col("__hit").isNotNull()).alias(FLAG), BUCKET)
         _by_bucket(inserts).write.mode("append").partitionBy(BUCKET).parquet(flags_path)
     if not routes.isEmpty():
         _by_bucket(routes).write.mode("append").partitionBy(BUCKET).parquet(routes_path)

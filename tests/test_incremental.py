@@ -63,3 +63,27 @@ def test_stored_rows_are_recognised_by_a_digest(spark):
     assert_same_rows(rows_of(fresh), [("x", None, 1, None), ("", "x", 1, None), (None, "x", 11, None)])
     # Of the stored rows the join gets nothing but their digests.
     assert "<=>" not in fresh._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_new_searches_are_kept_once_before_they_are_stored(spark, small_dir, tmp_path, monkeypatch):
+    kept, keep = [], merge._materialise
+    monkeypatch.setattr(merge, "_materialise", lambda df: kept.append(df.columns) or keep(df))
+    searches, routes = clean_searches_of(spark, small_dir), raw_booked_routes(spark, small_dir)
+    merge_flags(spark, searches, routes.limit(0), str(tmp_path))
+    assert sum("OfficeID" in columns for columns in kept) == 1
+    # Routes that come later turn the flags of stored searches, and known searches aren't stored again.
+    merge_flags(spark, searches, routes, str(tmp_path))
+    assert_same_rows(rows_of(incremental.flagged_table(spark, str(tmp_path))), rows_of(flag_booked_searches_unique(spark, small_dir)))
+
+
+def test_stored_searches_are_told_apart_without_their_fields(spark, small_dir, tmp_path):
+    searches, routes = clean_searches_of(spark, small_dir), raw_booked_routes(spark, small_dir)
+    table, older = f"{tmp_path}/new", f"{tmp_path}/older"
+    merge_flags(spark, searches, routes, table)
+    stored = spark.read.parquet(f"{table}/flags")
+    plan = merge._anti(stored, stored, merge.SEARCHES.names)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sha2" not in plan
+    # A table without digests is merged into as well.
+    stored.drop(merge.ROW).write.partitionBy(merge.BUCKET).parquet(f"{older}/flags")
+    merge_flags(spark, searches, routes, older)
+    assert_same_rows(rows_of(incremental.flagged_table(spark, older)), rows_of(incremental.flagged_table(spark, table)))
