@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from tarmac.operators.quality import audit
 from tarmac.schemas import BOOKINGS, LINE_SCHEMA, SEARCHES
 from tarmac.sources.parse import parse_data_lines
 from tarmac.streaming import jobs
+from tarmac.streaming.conversion import first_bookings
 from tests.conftest import assert_same_rows, rows_of
 from tests.fixtures import booking_lines, header, line
 
@@ -128,6 +130,42 @@ def test_searches_are_joined_with_bookings_that_land_before_or_after(spark, tmp_
     assert land(3, [search("2013-06-01")], [booking("2013-01-05", "R1")], dt.datetime(2013, 6, 20)) == found
 
 
+def test_first_bookings_are_those_of_all_pairs_without_pairing_them(spark):
+    # Searches and bookings of two routes, made up for the test.
+    dice, start = random.Random(5), dt.datetime(2013, 1, 1)
+    moment = lambda days: start + dt.timedelta(days=dice.randrange(days), hours=dice.randrange(2))
+    rows = []
+    for n in range(600):
+        day, route = moment(90), dice.choice(["BBB", "CCC"])
+        searched = day if n % 2 else None
+        rows.append(("o1", "AAA", route, moment(60), searched, None if n % 2 else dice.choice([None, "R1", "R2", "R3"]), (day - dt.datetime(1970, 1, 1)).days, True))
+    schema = "OfficeID string, origin string, destination string, landed_at timestamp, searched_at timestamp, rloc string, day int, fresh boolean"
+    table = spark.createDataFrame(rows, schema)
+    expected = {}
+    for _, _, route, landed, searched, _, day, _ in rows:
+        fits = [
+            (b[6], b[5] is None, b[5] or "")
+            for b in rows
+            if searched and not b[4] and b[2] == route and 0 <= b[6] - day <= 3 and abs(b[3] - landed) <= dt.timedelta(days=7)
+        ]
+        if fits:
+            expected[route, searched] = min([*fits, expected.get((route, searched), min(fits))])
+    found = first_bookings(table, 3, 7)
+    got = {(r.destination, r.searched_at): ((r.booked_on - dt.date(1970, 1, 1)).days, r.rloc is None, r.rloc or "") for r in jobs._earliest_booking(found).collect()}
+    assert got == expected and len(got) > 100
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_that_can_no_longer_match_are_forgotten(spark):
+    lines = [(dt.datetime(2013, 1, 1), None), (dt.datetime(2013, 1, 20), None), (dt.datetime(2013, 3, 1), None), (dt.datetime(2013, 2, 1), dt.datetime(2013, 2, 1))]
+    kept = spark.createDataFrame(lines, "landed_at timestamp, searched_at timestamp")
+    days = lambda df: sorted(r.landed_at.strftime("%m-%d") for r in df.collect())
+    # Searches have landed up to February only, so bookings from 20 days before that are still wanted.
+    assert days(jobs._can_still_match(kept, 20, "0 seconds")) == ["01-20", "02-01", "03-01"]
+    assert len(days(jobs._can_still_match(kept, 20, "15 days"))) == 4
+    assert len(days(jobs._can_still_match(kept.where("searched_at is null"), 1, "0 seconds"))) == 3
+
+
 def test_silent_offices_are_reported_before_and_after_they_return(spark, tmp_path):
     root = str(tmp_path)
 
