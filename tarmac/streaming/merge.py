@@ -30,6 +30,8 @@ BUCKET = "bucket"
 FLAG = "is_search_end_with_booking"
 #: Digest of a stored search, so that later merges need not read and hash its fields again.
 ROW = "row_digest"
+#: Whether a search's route was unknown when it was stored; only such searches ever change.
+OPEN = "stored_unflagged"
 DEFAULT_BUCKETS = 64
 
 
@@ -70,11 +72,11 @@ def _by_bucket(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", BUCKET)
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
+def _overwrite_buckets(df: DataFrame, path: str, partitions: Sequence[str] = (BUCKET,)) -> None:
     (
         _by_bucket(df).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(*partitions)
         .parquet(path)
     )
 
@@ -97,7 +99,8 @@ def merge_flags(
     lives in ``table_dir/flags``, the known trimmed routes in
     ``table_dir/routes``, both bucketed by the trimmed route. A bucket is a
     folder of files that many tasks read and write, so a popular route is not
-    the work of one task.
+    the work of one task. Within a bucket, searches that were stored with 1 have
+    files of their own, which are never written again.
     """
     flags_path, routes_path = f"{table_dir}/flags", f"{table_dir}/routes"
     names = SEARCHES.names
@@ -105,6 +108,8 @@ def merge_flags(
     old_flags = _read(spark, flags_path)
     # A table that was begun without digests stays so.
     stored = [*names, ROW] if old_flags is None or ROW in old_flags.columns else names
+    # Likewise one that does not keep apart what can still change.
+    partitions = [BUCKET, OPEN] if old_flags is None or OPEN in old_flags.columns else [BUCKET]
 
     routes = (
         new_routes.select(trim_spaces("dep_port").alias("o"), trim_spaces("arr_port").alias("d"))
@@ -125,6 +130,8 @@ def merge_flags(
 
     if old_flags is not None and not routes.isEmpty():
         old_flags = _in_buckets(old_flags, _buckets_of(routes))
+        if OPEN in partitions:
+            old_flags = old_flags.where(F.col(OPEN) == 1)
         fresh = routes.select("o", "d").withColumn("__new", F.lit(True))
         on_new_route = lambda rows: (trim_spaces(rows["Origin"]) == fresh["o"]) & (trim_spaces(rows["Destination"]) == fresh["d"])
         touched = old_flags.where(F.col(FLAG) == 0)
@@ -132,8 +139,8 @@ def merge_flags(
         if affected:
             rows = _in_buckets(old_flags, affected)
             turned = F.when(F.col("__new").isNotNull(), F.lit(1)).otherwise(F.col(FLAG)).cast("int")
-            updated = rows.join(fresh, on_new_route(rows), "left").select(*stored, turned.alias(FLAG), BUCKET)
-            _overwrite_buckets(_materialise(updated), flags_path)
+            updated = rows.join(fresh, on_new_route(rows), "left").select(*stored, turned.alias(FLAG), *partitions)
+            _overwrite_buckets(_materialise(updated), flags_path, partitions)
 
     if search_buckets:
         # Only the buckets the new searches fall in are read: a search and the
@@ -145,8 +152,9 @@ def merge_flags(
         hit = known.select("o", "d").distinct().withColumn("__hit", F.lit(True))
         inserts = searches.join(
             hit, (trim_spaces(searches["Origin"]) == hit["o"]) & (trim_spaces(searches["Destination"]) == hit["d"]), "left"
-        ).select(*stored, flag(F.col("__hit").isNotNull()).alias(FLAG), BUCKET)
-        _by_bucket(inserts).write.mode("append").partitionBy(BUCKET).parquet(flags_path)
+        ).select(*stored, flag(F.col("__hit").isNotNull()).alias(FLAG), flag(F.col("__hit").isNull()).alias(OPEN), BUCKET)
+        inserts = inserts.select(*stored, FLAG, *partitions)
+        _by_bucket(inserts).write.mode("append").partitionBy(*partitions).parquet(flags_path)
     if not routes.isEmpty():
         _by_bucket(routes).write.mode("append").partitionBy(BUCKET).parquet(routes_path)
 

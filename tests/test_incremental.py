@@ -87,3 +87,15 @@ def test_stored_searches_are_told_apart_without_their_fields(spark, small_dir, t
     stored.drop(merge.ROW).write.partitionBy(merge.BUCKET).parquet(f"{older}/flags")
     merge_flags(spark, searches, routes, older)
     assert_same_rows(rows_of(incremental.flagged_table(spark, older)), rows_of(incremental.flagged_table(spark, table)))
+
+
+def test_searches_stored_with_a_flag_are_never_written_again(spark, small_dir, tmp_path):
+    searches, routes = clean_searches_of(spark, small_dir), raw_booked_routes(spark, small_dir)
+    known = routes.where(F.trim("dep_port") < "M")
+    merge_flags(spark, searches, known, str(tmp_path))
+    stored = lambda opened: {f for f in spark.read.parquet(f"{tmp_path}/flags").inputFiles() if f"{merge.OPEN}={opened}/" in f}
+    before = stored(0), stored(1)
+    merge_flags(spark, searches, routes, str(tmp_path))
+    assert before[0] and before[0] == stored(0)
+    assert before[1] - stored(1)
+    assert_same_rows(rows_of(incremental.flagged_table(spark, str(tmp_path))), rows_of(flag_booked_searches_unique(spark, small_dir)))
