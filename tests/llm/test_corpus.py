@@ -215,6 +215,16 @@ def test_search_is_that_of_scoring_all_documents(spark, monkeypatch):
         assert found[query] == [(None if i == -1 else i, pytest.approx(-s, abs=2e-6)) for s, i in best]
 
 
+def test_search_keeps_one_copy_of_queries_for_all_shards(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 5)
+    monkeypatch.setattr(search, "BLOCK_QUERIES", 4)
+    rows = spark.createDataFrame([(k, f"w{k % 7} v{k % 3} all") for k in range(42)], SCHEMA)
+    found = search.top_documents(rows, rows.withColumnRenamed("doc_id", "query_id"), 2)
+    assert "explode(sequence(" not in found._jdf.queryExecution().toString()
+    best = {(r.query_id, r.doc_id) for r in found.collect()}
+    assert best == {(k, k % 21 + add) for k in range(42) for add in (0, 21)}
+
+
 def test_a_shard_answers_with_k_of_many_equal_documents():
     ids = [*range(200, 0, -1), None]
     shard = search.Shard(pa.table({"doc_id": pa.array(ids, pa.int64()), "text": ["a b c"] * 200 + ["a b c"]}), 3.0)
